@@ -27,13 +27,15 @@ def global_positions(
     weight: Column | None = None,
     out: str = "position",
     partitions: int | None = None,
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of the first unit of each row in the global order.
 
     With ``weight`` (a positive count per row), a row stands for ``weight`` consecutive units
     and ``out`` is the position of its first unit; the sum of all weights is the total.
     Ties in ``order`` get distinct, consecutive positions in an unspecified order, so pass
-    a total order when positions must be reproducible.
+    a total order when positions must be reproducible.  ``total_out`` adds the sum of all
+    weights (the row count when unweighted) as a column, for tiles and percentiles.
 
     Plan: one range shuffle on ``order``, a reliable checkpoint so the partition each row
     landed in stays fixed, one tiny aggregate of per-partition totals, a broadcast of that
@@ -52,15 +54,16 @@ def global_positions(
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_total"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # at most one row per range partition, so a single-task window and a broadcast are bounded
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).select(
-        "_part", "_offset"
-    )
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).withColumn(
+        "_grand", F.sum("_total").over(Window.partitionBy())
+    ).select("_part", "_offset", "_grand")
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.sum("_w").over(local) - F.col("_w") + 1)
-        .drop("_part", "_offset", "_w")
+    positioned = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        out, F.col("_offset") + F.sum("_w").over(local) - F.col("_w") + 1
     )
+    if total_out:
+        positioned = positioned.withColumn(total_out, F.col("_grand"))
+    return positioned.drop("_part", "_offset", "_w", "_grand")
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:
