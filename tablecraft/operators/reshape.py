@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, index_col: str | None = None) -> DataFrame:
     """Emit each row ``count_col`` times and drop the count column.
 
     Jobs whose output has one row per input row, but whose logic only depends on a few
     columns, first aggregate to ``(columns, count)`` with a map-side combine; a hot key then
     costs one row instead of millions.  This operator turns the counts back into rows.
     Counts above ``chunk`` are split into chunks so no generator materialises a huge array.
-    Rows with a count of zero or less, or NULL, produce nothing.
+    Rows with a count of zero or less, or NULL, produce nothing.  ``index_col`` adds the
+    0-based number of each copy within its row.
     """
     n = F.col(count_col)
     chunks = (
@@ -24,10 +25,10 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) ->
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
         .withColumn("_in_chunk", F.least(n - F.col("_chunk") * chunk, F.lit(chunk).cast("bigint")))
     )
-    return (
-        chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_in_chunk"))))
-        .drop("_chunk", "_in_chunk", "_copy", count_col)
-    )
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_in_chunk"))))
+    if index_col:
+        copies = copies.withColumn(index_col, F.col("_chunk") * chunk + F.col("_copy") - 1)
+    return copies.drop("_chunk", "_in_chunk", "_copy", count_col)
 
 
 def weighted_entries(*entries: tuple[dict[str, Column], Column]) -> Column:
