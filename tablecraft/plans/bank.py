@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tablecraft.session import ensure_checkpoint_dir
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.text import scan_csv_inferred
 
 PROFILE_COLUMNS = ["age", "job", "marital", "education", "duration"]
 
 
 def read_customer_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a customer CSV with a header row, inferring column types from the values."""
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    return scan_csv_inferred(spark, path, sep)
 
 
 @dataclass

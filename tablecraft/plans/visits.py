@@ -21,7 +21,7 @@ from tablecraft.operators.ranking import top_k_per_group
 from tablecraft.operators.reshape import expand_counts, weighted_entries
 from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table
-from tablecraft.sources.text import read_delimited, write_delimited
+from tablecraft.sources.text import write_delimited
 from tablecraft.session import new_run_dir
 
 VISIT_SCHEMA = "userid string, shop string, visitdate string"
@@ -82,9 +82,7 @@ def load_text_append(spark: SparkSession, path: str, table: str, sep: str = ",")
 
     Columns are matched by position, as a load into a text table does.
     """
-    target = spark.table(table)
-    rows = read_delimited(spark, path, target.schema, sep, escape=True)
-    rows.write.insertInto(table, overwrite=False)
+    catalog.load_text(spark, path, table, sep, overwrite=False, escape=True)
 
 
 def load_append_twice(spark: SparkSession, visits: DataFrame, work_dir: str, database: str) -> DataFrame:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablecraft.session import new_name, new_run_dir
+from tablecraft.session import ensure_checkpoint_dir, new_name, new_run_dir
+from tablecraft.sources.text import read_delimited
 
 
 def quote(identifier: str) -> str:
@@ -79,3 +81,50 @@ def partition_rows(spark: SparkSession, name: str, key: str) -> DataFrame:
     )
     counts = spark.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     return registered.join(counts, key, "left").select(key, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def load_text(spark: SparkSession, path: str, table: str, sep: str = ",", overwrite: bool = False,
+              escape: bool = False) -> None:
+    """``LOAD DATA [OVERWRITE] INTO TABLE``: read delimited text with the table's schema and
+    append it (or replace the table's rows).  Columns are matched by position."""
+    target = spark.table(table)
+    rows = read_delimited(spark, path, target.schema, sep, escape)
+    rows.write.insertInto(table, overwrite=overwrite)
+
+
+def load_partition(spark: SparkSession, path: str, table: str, spec: dict[str, str], sep: str = ",",
+                   overwrite: bool = False) -> None:
+    """Load delimited text into one named partition; the partition values are not in the file.
+
+    With ``overwrite`` only that partition is replaced (a static partition spec).
+    """
+    target = spark.table(table)
+    data_fields = [f for f in target.schema.fields if f.name not in spec]
+    rows = read_delimited(spark, path, T.StructType(data_fields), sep)
+    view = new_name("_load")
+    rows.createOrReplaceTempView(view)
+    try:
+        part = ", ".join(f"{quote(k)} = {sql_text(v)}" for k, v in spec.items())
+        mode = "OVERWRITE TABLE" if overwrite else "INTO"
+        cols = ", ".join(quote(f.name) for f in data_fields)
+        spark.sql(f"INSERT {mode} {quote(table)} PARTITION ({part}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def view_chain(spark: SparkSession, definitions: list[tuple[str, str]], final_sql: str) -> DataFrame:
+    """Define temporary views in order (each may read the ones before), run ``final_sql``,
+    and drop the views in reverse order.
+
+    The result is checkpointed before the views go away, so it no longer depends on them.
+    """
+    ensure_checkpoint_dir(spark)
+    created = []
+    try:
+        for name, sql in definitions:
+            spark.sql(sql).createOrReplaceTempView(name)
+            created.append(name)
+        return spark.sql(final_sql).checkpoint(eager=True)
+    finally:
+        for name in reversed(created):
+            spark.catalog.dropTempView(name)

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.functions.numbers import strip_space
+
 NULL_MARKER = "\\N"
 
 
@@ -91,8 +93,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", escape: bool = Fal
 
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", escape: bool = False,
-                    value_col: str = "value") -> DataFrame:
-    """Apply ``schema`` to delimited ``lines``: split once, then cast each field leniently."""
+                    value_col: str = "value", item_sep: str = ",") -> DataFrame:
+    """Apply ``schema`` to delimited ``lines``: split once, then cast each field leniently.
+
+    A field declared as an array of strings is split again at ``item_sep`` (which must
+    differ from ``sep``), keeping empty items.
+    """
     parts = lines.select(F.split(F.col(value_col), re.escape(sep), -1).alias("_f"))
     cols = []
     for i, f in enumerate(schema.fields):
@@ -100,12 +106,46 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", esca
         present = raw.isNotNull() & (raw != NULL_MARKER)
         if isinstance(f.dataType, T.StringType):
             value = _unescape(raw, sep) if escape else raw
+        elif isinstance(f.dataType, T.ArrayType):
+            value = F.split(raw, re.escape(item_sep), -1)
         else:
             value = F.trim(raw).try_cast(f.dataType)
         cols.append(F.when(present, value).cast(f.dataType).alias(f.name))
     return parts.select(*cols)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", escape: bool = False) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", escape: bool = False,
+                   item_sep: str = ",") -> DataFrame:
     """Read headerless delimited text with a declared schema (see :func:`parse_delimited`)."""
-    return parse_delimited(spark.read.text(path), schema, sep, escape)
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    return parse_delimited(spark.read.text(path), schema, sep, escape, item_sep=item_sep)
+
+
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """CSV files with a header row; column types are inferred from the values.
+
+    Inference reads the data once more before the real read, so prefer a declared schema
+    for large inputs that are read often.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+
+
+def parse_records(lines: DataFrame, schema: T.StructType | str, sep: str = " ", value_col: str = "value") -> DataFrame:
+    """Split each line at ``sep``, strip every field of white space and cast it strictly.
+
+    Unlike :func:`parse_delimited` a field that does not fit its type is an error (the cast
+    runs with ANSI semantics), and a line with the wrong number of fields fails the job,
+    so malformed input is never loaded silently.
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    n = len(schema.fields)
+    fields = F.split(F.col(value_col), re.escape(sep), -1)
+    checked = F.when(F.size(fields) == n, fields).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col(value_col))))
+    parts = lines.select(checked.alias("_f"))
+    return parts.select(*[
+        strip_space(F.get(F.col("_f"), i)).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ])
