@@ -26,7 +26,7 @@ from tablecraft.session import new_run_dir
 
 VISIT_SCHEMA = "userid string, shop string, visitdate string"
 
-# DuckDB form of parse_day over visitdate, shared by the reference statements below
+# DuckDB form of parse_day over visitdate, shared by the SQL statements below
 _DAY_SQL = (
     "CASE WHEN regexp_full_match(trim(replace(visitdate, '/', '-')), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
     "THEN try_cast(trim(replace(visitdate, '/', '-')) AS DATE) END"
