@@ -38,8 +38,9 @@ def global_positions(
     weights (the row count when unweighted) as a column, for tiles and percentiles.
 
     Plan: one range shuffle on ``order``, a reliable checkpoint so the partition each row
-    landed in stays fixed, one tiny aggregate of per-partition totals, a broadcast of that
-    table (one row per partition) and a window per range partition.
+    landed in stays fixed, one tiny aggregate of per-partition totals and a broadcast of
+    that table (one row per partition).  Unweighted rows are then numbered by a sort inside
+    each partition; weighted rows need a window per range partition.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,13 +58,21 @@ def global_positions(
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).withColumn(
         "_grand", F.sum("_total").over(Window.partitionBy())
     ).select("_part", "_offset", "_grand")
-    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positioned = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        out, F.col("_offset") + F.sum("_w").over(local) - F.col("_w") + 1
+    if weight is None:
+        # The checkpoint keeps one Spark partition per range, so a local sort numbers each
+        # range without another shuffle: the generated id carries the partition index in
+        # its upper bits and the row's index within the sorted partition in the lower 33.
+        local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        numbered = ranged.sortWithinPartitions(*order).withColumn("_before", local)
+    else:
+        upto = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = ranged.withColumn("_before", F.sum("_w").over(upto) - F.col("_w"))
+    positioned = numbered.join(F.broadcast(offsets), "_part").withColumn(
+        out, F.col("_offset") + F.col("_before") + 1
     )
     if total_out:
         positioned = positioned.withColumn(total_out, F.col("_grand"))
-    return positioned.drop("_part", "_offset", "_w", "_grand")
+    return positioned.drop("_part", "_offset", "_w", "_grand", "_before")
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:
