@@ -79,14 +79,17 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
     """Tile number (1..tiles) of a 1-based position among ``total`` rows, as NTILE assigns.
 
     With ``q, m = divmod(total, tiles)`` the first ``m`` tiles hold ``q + 1`` rows and the
-    remaining tiles hold ``q`` rows.
+    remaining tiles hold ``q`` rows.  Arithmetic is done in decimals, so it stays exact
+    for any row count.
     """
-    q = F.floor(total / tiles)
-    m = total - q * tiles
+    exact = "decimal(38,0)"
+    n, pos = total.cast(exact), position.cast(exact)
+    q = F.floor(n / tiles)
+    m = n - q * tiles
     big = m * (q + 1)
-    head = F.floor((position - 1) / (q + 1)) + 1
-    tail = m + F.floor((position - 1 - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(position <= big, head).otherwise(tail).cast("int")
+    head = F.floor((pos - 1) / (q + 1)) + 1
+    tail = m + F.floor((pos - 1 - big) / F.greatest(q, F.lit(1))) + 1
+    return F.when(pos <= big, head).otherwise(tail).cast("int")
 
 
 def top_k_per_group(
