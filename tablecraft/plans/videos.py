@@ -466,11 +466,6 @@ def publish_database(spark: SparkSession, tables: dict[str, DataFrame], name: st
     return out
 
 
-def drop_database(spark: SparkSession, name: str) -> None:
-    """Drop a published database with all of its tables."""
-    spark.sql(f"DROP DATABASE IF EXISTS {catalog.quote(name)} CASCADE")
-
-
 def run_publish_database(spark: SparkSession, root: str) -> DataFrame:
     location = new_run_dir(spark, "published")
     tables = {"videos": read_table(spark, root, "videos"), "creators": read_table(spark, root, "creators")}

@@ -14,13 +14,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so it is where
-    jobs write their tables, stream checkpoints and lineage cuts.  When it is unset
-    (a bare local session) a fresh local folder is created once per session and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    jobs write their tables, stream checkpoints and lineage cuts, and it must be set.
+    Only a local-mode session without it gets a fresh local folder, created once per
+    session and registered as the checkpoint folder so ``DataFrame.checkpoint`` works too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to shared storage; jobs write their tables and checkpoints there")
     key = id(spark.sparkContext)
     if key not in _LOCAL_FALLBACK:
         local = tempfile.mkdtemp(prefix="tablecraft-")
