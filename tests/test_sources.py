@@ -65,3 +65,14 @@ def test_view_chain_drops_views(spark):
                              "SELECT sum(d) AS s FROM v_two")
     assert out.first().s == 6
     assert not any(t.name in ("v_one", "v_two") for t in spark.catalog.listTables())
+
+
+def test_glob_filter_and_file_names(spark, tmp_path):
+    from tablecraft.plans.textjobs import glob_filter
+
+    for name, lines in {"orders1.txt": ["1,2,30,4"], "orders2.txt": ["5,6,70,8"], "xorders3.txt": ["9,9,9,9"]}.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    files = tx.scan_text_with_source(spark, str(tmp_path / "*orders[1-3].txt"))
+    assert sorted(r.file_name for r in files.collect()) == ["orders1.txt", "orders2.txt", "xorders3.txt"]
+    kept = glob_filter(files, "orders[12].txt")
+    assert sorted(r.file_name for r in kept.collect()) == ["orders1.txt", "orders2.txt"]
