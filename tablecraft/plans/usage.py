@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import is_compact_day
 from tablecraft.operators.ranking import global_positions
+from tablecraft.session import ensure_checkpoint_dir, new_name
 from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table, table_path
 
@@ -120,27 +121,28 @@ def overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, day: s
     """Replace partition ``p_date = day`` of ``table`` with ``rows``; other days are untouched.
 
     A static partition spec is used, so only that directory is rewritten; with no rows the
-    partition ends up empty.
+    partition ends up empty.  The rows are checkpointed first, so they may be derived from
+    the partition they replace.
     """
-    rows.select("user_id", "gender", "age", "duration").createOrReplaceTempView("_partition_rows")
+    ensure_checkpoint_dir(spark)
+    staged = rows.select("user_id", "gender", "age", "duration").checkpoint(eager=True)
+    view = new_name("_partition_rows")
+    staged.createOrReplaceTempView(view)
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {catalog.quote(table)} PARTITION (p_date = {catalog.sql_text(day)}) "
-            "SELECT user_id, gender, age, duration FROM _partition_rows"
+            f"SELECT user_id, gender, age, duration FROM {view}"
         )
     finally:
-        spark.catalog.dropTempView("_partition_rows")
+        spark.catalog.dropTempView(view)
     return spark.table(table).select(*USAGE_COLUMNS)
 
 
 def run_overwrite_partition(spark: SparkSession, root: str, day: str = "20260115") -> DataFrame:
     table = _built_usage_table(spark, root)
     current = spark.table(table)
-    # materialise the replacement first: the statement reads and rewrites the same partition
     cleaned = current.filter((F.col("p_date") == day) & F.col("duration").isNotNull() & (F.col("duration") >= 0))
-    staging = f"{table}_staging"
-    catalog.save_table(cleaned, staging)
-    return overwrite_partition(spark, table, spark.table(staging), day)
+    return overwrite_partition(spark, table, cleaned, day)
 
 
 DROP_PARTITION_SQL = f"SELECT p_date, count(*) AS rows FROM ({USAGE_SQL}) WHERE p_date <> '20260101' GROUP BY p_date"
