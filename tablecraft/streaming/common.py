@@ -29,11 +29,14 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return writer.outputMode("append").start()
 
 
-def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+              state_partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch's updated aggregate rows to ``folder/batch_id=<n>``.
 
     A replayed batch produces the same rows and overwrites its own folder, so the
-    changelog never holds a batch twice.
+    changelog never holds a batch twice.  ``state_partitions`` sets the number of state
+    partitions for a new checkpoint (Spark fixes it at the first start, from
+    ``spark.sql.shuffle.partitions``); a restarted stream keeps its original number.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +45,17 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool =
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # the stream clones the session's settings when it starts, so the change is scoped to it
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -27,9 +27,10 @@ def utc_wall_clock(ms: Column) -> Column:
 
 
 def product_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
-                         fmt: str = "parquet") -> StreamingQuery:
+                         fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Keep units sold per (province, product) current; every row counts, late ones too."""
-    return changelog(product_sales(file_stream(spark, landing, PURCHASE_SCHEMA, fmt)), folder, checkpoint)
+    return changelog(product_sales(file_stream(spark, landing, PURCHASE_SCHEMA, fmt)), folder, checkpoint,
+                     state_partitions=state_partitions)
 
 
 def top_products_result(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -40,7 +41,7 @@ def top_products_result(spark: SparkSession, folder: str, k: int = 3) -> DataFra
 
 
 def hourly_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
-                        late_tolerance: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+                        late_tolerance: str | None = None, fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Units per province and event-time hour, kept current as events arrive.
 
     By default every event counts however late it arrives: the state holds one counter
@@ -53,11 +54,12 @@ def hourly_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoi
         timed = sales.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", late_tolerance)
         hourly = timed.groupBy(F.window("event_time", "1 hour"), "province").agg(F.count(F.lit(1)).alias("units"))
         start = utc_wall_clock(F.unix_millis(F.col("window.start")))
-        return changelog(hourly.select("province", start.alias("window_start"), "units"), folder, checkpoint)
+        return changelog(hourly.select("province", start.alias("window_start"), "units"), folder, checkpoint,
+                         state_partitions=state_partitions)
     hour_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3600000))
     hourly = sales.groupBy("province", utc_wall_clock(hour_ms).alias("window_start")).agg(
         F.count(F.lit(1)).alias("units"))
-    return changelog(hourly, folder, checkpoint)
+    return changelog(hourly, folder, checkpoint, state_partitions=state_partitions)
 
 
 def hourly_sales_result(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def visit_ingest_stream(spark: SparkSession, landing: str, table: str, quarantin
 
 
 def daily_visits_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
-                        fmt: str = "parquet") -> StreamingQuery:
+                        fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-(user, day) visit counts current as files arrive.
 
     The state holds one count per (user, day); a late visit for an earlier day updates that
@@ -35,7 +35,7 @@ def daily_visits_stream(spark: SparkSession, landing: str, folder: str, checkpoi
     """
     typed = typed_visits(file_stream(spark, landing, VISIT_SCHEMA, fmt)).filter("valid")
     counts = typed.groupBy("userid", "visit_day").agg(F.count(F.lit(1)).alias("day_visit_cnt"))
-    return changelog(counts, folder, checkpoint)
+    return changelog(counts, folder, checkpoint, state_partitions=state_partitions)
 
 
 def daily_visits_result(spark: SparkSession, folder: str) -> DataFrame:
