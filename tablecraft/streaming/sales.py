@@ -41,7 +41,8 @@ def top_products_result(spark: SparkSession, folder: str, k: int = 3) -> DataFra
 
 
 def hourly_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
-                        late_tolerance: str | None = None, fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
+                        late_tolerance: str | None = None, fmt: str = "parquet",
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Units per province and event-time hour, kept current as events arrive.
 
     By default every event counts however late it arrives: the state holds one counter
