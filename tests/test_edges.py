@@ -54,3 +54,13 @@ def test_keyword_word_inside_longer_words_and_lookalikes(spark):
     creators = spark.createDataFrame([("c1", 5, 1)], v.CREATOR_SCHEMA)
     got = [(r.video_id, r.video_date, r.follower) for r in v.keyword_videos(videos, creators).collect()]
     assert got == [("1", "2022-1-1", 5)]
+
+
+def test_mixed_fallback_reads_numbers_in_their_common_type(spark):
+    from tablecraft.functions.values import mixed_fallback
+
+    # made-up pay rows: commission, salary, a note
+    rows = [(None, 42, "n/a"), (1.5, 42, "x"), (None, None, "none")]
+    df = spark.createDataFrame(rows, "comm double, sal int, note string")
+    got = [r[0] for r in df.select(mixed_fallback(["comm", "sal"], ["note"])).collect()]
+    assert got == ["42.0", "1.5", "none"]
