@@ -22,7 +22,6 @@ from tablecraft.operators.reshape import expand_counts, weighted_entries
 from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.text import write_delimited
-from tablecraft.session import new_run_dir
 
 VISIT_SCHEMA = "userid string, shop string, visitdate string"
 
@@ -392,7 +391,3 @@ def table_sizes(spark: SparkSession, database: str, names: list[str]) -> DataFra
 def run_visit_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "visit_job")
     return visit_analysis_job(spark, read_table(spark, root, "visit_log"), database)
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    return new_run_dir(spark, label)
