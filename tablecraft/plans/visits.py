@@ -352,6 +352,46 @@ def run_visit_return_gaps(spark: SparkSession, root: str) -> DataFrame:
     return visit_return_gaps(read_table(spark, root, "visit_log"))
 
 
+# ---------------------------------------------------------------- sessions
+
+VISIT_SESSIONS_SQL = f"""
+WITH d AS (SELECT userid, visit_day, count(*) AS n FROM ({_VALID_VISITS_SQL}) GROUP BY userid, visit_day),
+f AS (SELECT *, CASE WHEN lag(visit_day) OVER (PARTITION BY userid ORDER BY visit_day) IS NULL
+                       OR visit_day - lag(visit_day) OVER (PARTITION BY userid ORDER BY visit_day) > 7
+                     THEN 1 ELSE 0 END AS new_session FROM d),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY userid ORDER BY visit_day) AS session_no FROM f)
+SELECT userid, CAST(session_no AS INTEGER) AS session_no, min(visit_day) AS session_start, max(visit_day) AS session_end,
+       CAST(sum(n) AS BIGINT) AS visits, count(*) AS days
+FROM s GROUP BY userid, session_no
+"""
+
+
+def visit_sessions(visits: DataFrame, max_gap: int = 7) -> DataFrame:
+    """Each user's visits split into sessions: a gap of more than ``max_gap`` days between
+    consecutive visit days starts a new session.
+
+    One row per (user, session) with its number (1-based, in time order), first and last
+    day, visits and distinct visit days.  Sessions are found on one row per (user, day), so
+    a user's window holds at most one row per calendar day.
+    """
+    days = valid_visits(visits).groupBy("userid", "visit_day").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("userid").orderBy("visit_day")
+    gap = F.datediff("visit_day", F.lag("visit_day").over(order))
+    marked = days.withColumn("_new", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
+    numbered = marked.withColumn(
+        "session_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return numbered.groupBy("userid", "session_no").agg(
+        F.min("visit_day").alias("session_start"),
+        F.max("visit_day").alias("session_end"),
+        F.sum("n").alias("visits"),
+        F.count(F.lit(1)).alias("days"),
+    )
+
+
+def run_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visit_sessions(read_table(spark, root, "visit_log"))
+
+
 # ---------------------------------------------------------------- the visit job
 
 def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) -> DataFrame:

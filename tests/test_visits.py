@@ -16,6 +16,7 @@ CASES = [
     (v.run_shop_visitor_sets, v.SHOP_VISITOR_SETS_SQL),
     (v.run_shop_quarterly_visit_pivot, v.SHOP_QUARTERLY_VISIT_PIVOT_SQL),
     (v.run_visit_return_gaps, v.VISIT_RETURN_GAPS_SQL),
+    (v.run_visit_sessions, v.VISIT_SESSIONS_SQL),
 ]
 
 
@@ -61,3 +62,13 @@ def test_expand_counts_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1), ("d", None)], "k string, n bigint")
     got = sorted(r.k for r in expand_counts(df, "n", chunk=3).collect())
     assert got == ["a"] * 7 + ["c"]
+
+
+def test_visit_sessions_edges(spark):
+    # made-up visits: a gap of exactly 7 days stays in the session, 8 days starts a new one
+    rows = [("u", "a", "2022/01/01"), ("u", "b", "2022/01/01"), ("u", "a", "2022/01/08"),
+            ("u", "a", "2022/01/16"), ("w", "a", "bad"), (None, "a", "2022/01/01")]
+    df = spark.createDataFrame(rows, v.VISIT_SCHEMA)
+    got = sorted((r.userid, r.session_no, str(r.session_start), str(r.session_end), r.visits, r.days)
+                 for r in v.visit_sessions(df).collect())
+    assert got == [("u", 1, "2022-01-01", "2022-01-08", 3, 2), ("u", 2, "2022-01-16", "2022-01-16", 1, 1)]
