@@ -343,6 +343,36 @@ def run_city_audience(spark: SparkSession, root: str) -> DataFrame:
     return city_audience(usage_rows(read_table(spark, root, "game_usage_raw")), read_table(spark, root, "user_city"))
 
 
+CITY_DAILY_USAGE_SQL = f"""
+WITH c AS (SELECT DISTINCT trim(user_id) AS uid, trim(city) AS city FROM user_city
+           WHERE trim(city) IN ('beijing', 'shanghai', 'guangzhou')),
+d AS (SELECT trim(user_id) AS uid, p_date, sum(duration) AS hours FROM ({USAGE_SQL}) GROUP BY 1, 2)
+SELECT c.city, d.p_date, count(*) AS users, sum(d.hours) AS hours
+FROM d JOIN c ON d.uid = c.uid GROUP BY c.city, d.p_date
+"""
+
+
+def city_daily_usage(usage: DataFrame, cities: DataFrame,
+                     allowed: tuple[str, ...] = ("beijing", "shanghai", "guangzhou")) -> DataFrame:
+    """Players and hours played per listed city and day.
+
+    Users and cities are matched on ids with surrounding spaces removed, and a city name
+    is the trimmed name.  Usage is summed per (user, day) before the join and each user's
+    cities are de-duplicated, so a repeated city row never counts hours twice; a user
+    located in two listed cities counts in both.  ``hours`` is NULL when every duration
+    of the city's day is NULL.
+    """
+    per_day = usage.groupBy(F.trim("user_id").alias("_uid"), "p_date").agg(F.sum("duration").alias("_hours"))
+    located = cities.select(F.trim("user_id").alias("_uid"), F.trim("city").alias("city")).filter(
+        F.col("city").isin(list(allowed))).distinct()
+    joined = per_day.join(located, "_uid")
+    return joined.groupBy("city", "p_date").agg(F.count(F.lit(1)).alias("users"), F.sum("_hours").alias("hours"))
+
+
+def run_city_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    return city_daily_usage(usage_rows(read_table(spark, root, "game_usage_raw")), read_table(spark, root, "user_city"))
+
+
 # ---------------------------------------------------------------- declining usage
 
 _FALLS_SQL = f"""

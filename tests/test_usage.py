@@ -15,6 +15,7 @@ CASES = [
     (u.run_age_split, u.AGE_SPLIT_SQL),
     (u.run_age_bands, u.AGE_BANDS_SQL),
     (u.run_city_audience, u.CITY_AUDIENCE_SQL),
+    (u.run_city_daily_usage, u.CITY_DAILY_USAGE_SQL),
     (u.run_declining_usage, u.DECLINING_USAGE_SQL),
     (u.run_continuous_decline_users, u.CONTINUOUS_DECLINE_USERS_SQL),
     (u.run_usage_records_by_age, u.USAGE_RECORDS_BY_AGE_SQL),
