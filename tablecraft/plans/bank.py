@@ -8,6 +8,7 @@ header; :func:`read_customer_file` reads it with inferred types.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tablecraft.sources.text import scan_csv_inferred
 
 PROFILE_COLUMNS = ["age", "job", "marital", "education", "duration"]
 
+log = logging.getLogger(__name__)
+
 
 def read_customer_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a customer CSV with a header row, inferring column types from the values."""
@@ -42,7 +45,9 @@ def load_profile(customers: DataFrame) -> ProfileLoad:
     """
     ensure_checkpoint_dir(customers.sparkSession)
     profile = customers.select(*PROFILE_COLUMNS).checkpoint(eager=True)
-    return ProfileLoad(profile, profile.count(), customers.schema.simpleString())
+    loaded = ProfileLoad(profile, profile.count(), customers.schema.simpleString())
+    log.info("customer file: %d rows, schema %s", loaded.row_count, loaded.schema)
+    return loaded
 
 
 BANK_PROFILE_LOAD_SQL = "SELECT age, job, marital, education, duration FROM bank_customers"

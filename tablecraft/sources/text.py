@@ -134,9 +134,9 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 def parse_records(lines: DataFrame, schema: T.StructType | str, sep: str = " ", value_col: str = "value") -> DataFrame:
     """Split each line at ``sep``, strip every field of white space and cast it strictly.
 
-    Unlike :func:`parse_delimited` a field that does not fit its type is an error (the cast
-    runs with ANSI semantics), and a line with the wrong number of fields fails the job,
-    so malformed input is never loaded silently.
+    Unlike :func:`parse_delimited` a field that does not fit its type, or a line with the
+    wrong number of fields, fails the job with the offending line in the message, whatever
+    the session's ANSI setting, so malformed input is never loaded silently.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -144,8 +144,12 @@ def parse_records(lines: DataFrame, schema: T.StructType | str, sep: str = " ",
     fields = F.split(F.col(value_col), re.escape(sep), -1)
     checked = F.when(F.size(fields) == n, fields).otherwise(
         F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col(value_col))))
-    parts = lines.select(checked.alias("_f"))
-    return parts.select(*[
-        strip_space(F.get(F.col("_f"), i)).cast(f.dataType).alias(f.name)
-        for i, f in enumerate(schema.fields)
-    ])
+    parts = lines.select(checked.alias("_f"), F.col(value_col).alias("_line"))
+    cols = []
+    for i, f in enumerate(schema.fields):
+        text = strip_space(F.get(F.col("_f"), i))
+        value = text.try_cast(f.dataType)
+        bad = F.concat(F.lit(f"field {f.name} is not {f.dataType.simpleString()}: "), F.col("_line"))
+        cols.append(F.when(value.isNull() & text.isNotNull(), F.raise_error(bad).cast(f.dataType)).otherwise(value)
+                    .alias(f.name))
+    return parts.select(*cols)

@@ -76,3 +76,13 @@ def test_glob_filter_and_file_names(spark, tmp_path):
     assert sorted(r.file_name for r in files.collect()) == ["orders1.txt", "orders2.txt", "xorders3.txt"]
     kept = glob_filter(files, "orders[12].txt")
     assert sorted(r.file_name for r in kept.collect()) == ["orders1.txt", "orders2.txt"]
+
+
+def test_parse_records_strict_without_ansi(spark):
+    lines = spark.createDataFrame([("1 ann f thirty",)], "value string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="field age"):
+            tx.parse_records(lines, "id int, name string, gender string, age int").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
