@@ -64,3 +64,15 @@ def test_mixed_fallback_reads_numbers_in_their_common_type(spark):
     df = spark.createDataFrame(rows, "comm double, sal int, note string")
     got = [r[0] for r in df.select(mixed_fallback(["comm", "sal"], ["note"])).collect()]
     assert got == ["42.0", "1.5", "none"]
+
+
+def test_cli_lists_and_runs(spark, sf001, tmp_path, capsys):
+    from tablecraft import cli
+
+    names = cli.jobs()
+    assert "daily_cumulative_visits" in names and "table_inventory" in names and len(names) >= 70
+    cli.main(["list"])
+    assert "tag_engagement" in capsys.readouterr().out
+    out = str(tmp_path / "daily")
+    cli.main(["run", "daily_cumulative_visits", sf001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
