@@ -526,8 +526,7 @@ def game_usage_job(spark: SparkSession, raw_path: str, city_path: str, database:
     }
     for name, df in results.items():
         catalog.save_table(df, f"{database}.{name}")
-    from tablecraft.plans.visits import table_sizes
-    return table_sizes(spark, database, ["game_user", "high_duration_users", *results])
+    return catalog.table_sizes(spark, database, ["game_user", "high_duration_users", *results])
 
 
 def run_game_usage_job(spark: SparkSession, root: str) -> DataFrame:

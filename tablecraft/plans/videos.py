@@ -32,6 +32,7 @@ VIDEO_SCHEMA = (
     "shares bigint, comments bigint, category string"
 )
 CREATOR_SCHEMA = "creator_id string, follower bigint, followed bigint"
+VIDEO_COLUMNS = ["video_date", "video_id", "user_id", "video_caption", "vv", "likes", "shares", "comments", "category"]
 
 # DuckDB form of parse_day over video_date
 _DAY_SQL = (
@@ -72,7 +73,7 @@ def load_video_tables(spark: SparkSession, videos: DataFrame, creators: DataFram
     ``has_creator``; rows with an unreadable date or an unknown author are also stored in
     ``<database>.video_issues``.
     """
-    catalog.save_table(videos.select(*[c.split()[0] for c in VIDEO_SCHEMA.split(", ")]), f"{database}.video")
+    catalog.save_table(videos.select(*VIDEO_COLUMNS), f"{database}.video")
     catalog.save_table(creators.select("creator_id", "follower", "followed"), f"{database}.creator")
     stored = spark.table(f"{database}.video")
     ids = spark.table(f"{database}.creator").select(F.col("creator_id").alias("_cid")).distinct()
@@ -510,8 +511,7 @@ def video_analysis_job(spark: SparkSession, videos: DataFrame, creators: DataFra
     finally:
         for view in views:
             spark.catalog.dropTempView(f"{database}_{view}")
-    from tablecraft.plans.visits import table_sizes
-    return table_sizes(spark, database, ["video", "creator", *results])
+    return catalog.table_sizes(spark, database, ["video", "creator", *results])
 
 
 def run_video_analysis_job(spark: SparkSession, root: str) -> DataFrame:

@@ -412,20 +412,7 @@ def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) ->
     for name, df in results.items():
         catalog.save_table(df, f"{database}.{name}")
     names = ["visits", *results]
-    return table_sizes(spark, database, names)
-
-
-def table_sizes(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
-    """``table_name, row_count`` for the given tables of ``database``."""
-    parts = [
-        spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count")
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return catalog.table_sizes(spark, database, names)
 
 
 def run_visit_analysis_job(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,16 @@ def view_chain(spark: SparkSession, definitions: list[tuple[str, str]], final_sq
     finally:
         for name in reversed(created):
             spark.catalog.dropTempView(name)
+
+
+def table_sizes(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """``table_name, row_count`` for the given tables of ``database``."""
+    parts = [
+        spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count")
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
