@@ -42,8 +42,13 @@ def typed_visits(visits: DataFrame) -> DataFrame:
 
 
 def valid_visits(visits: DataFrame) -> DataFrame:
-    """Visits with a known user and a readable day: ``userid, shop, visit_day``."""
-    return typed_visits(visits).filter("valid").select("userid", "shop", "visit_day")
+    """Visits with a known user and a readable day: ``userid, shop, visit_day``.
+
+    Raw visits are typed first; an already typed table (with ``visit_day`` and ``valid``)
+    is used as it is, so a stored visit table is not parsed again.
+    """
+    typed = visits if {"visit_day", "valid"} <= set(visits.columns) else typed_visits(visits)
+    return typed.filter("valid").select("userid", "shop", "visit_day")
 
 
 # ---------------------------------------------------------------- loading
@@ -397,17 +402,16 @@ def run_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
 def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) -> DataFrame:
     """Load the visits, store the five visit analyses as tables and report their sizes.
 
-    Every table is replaced, so a rerun gives the same tables.  The typed visit table is
-    read back once and every analysis starts from it.
+    Every table is replaced, so a rerun gives the same tables.  Every analysis starts from
+    the stored typed table, whose days are already parsed.
     """
     stored = load_visit_table(spark, visits, database)
-    raw = stored.select("userid", "shop", "visitdate")
     results = {
-        "daily_cumulative_visits": daily_cumulative_visits(raw),
-        "repeat_visitors": repeat_visitors(raw),
-        "top_visitors_with_ties": top_visitors_with_ties(raw),
-        "top_visitors_exact": top_visitors_exact(raw),
-        "unique_visitors": unique_visitors(raw),
+        "daily_cumulative_visits": daily_cumulative_visits(stored),
+        "repeat_visitors": repeat_visitors(stored),
+        "top_visitors_with_ties": top_visitors_with_ties(stored),
+        "top_visitors_exact": top_visitors_exact(stored),
+        "unique_visitors": unique_visitors(stored),
     }
     for name, df in results.items():
         catalog.save_table(df, f"{database}.{name}")
