@@ -399,6 +399,16 @@ def run_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the visit job
 
+VISIT_ANALYSIS_JOB_SQL = f"""
+SELECT 'visits' AS table_name, count(*) AS row_count FROM visit_log
+UNION ALL SELECT 'daily_cumulative_visits', count(*) FROM ({DAILY_CUMULATIVE_VISITS_SQL})
+UNION ALL SELECT 'repeat_visitors', count(*) FROM ({REPEAT_VISITORS_SQL})
+UNION ALL SELECT 'top_visitors_with_ties', count(*) FROM ({TOP_VISITORS_WITH_TIES_SQL})
+UNION ALL SELECT 'top_visitors_exact', count(*) FROM ({TOP_VISITORS_EXACT_SQL})
+UNION ALL SELECT 'unique_visitors', count(*) FROM ({UNIQUE_VISITORS_SQL})
+"""
+
+
 def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) -> DataFrame:
     """Load the visits, store the five visit analyses as tables and report their sizes.
 

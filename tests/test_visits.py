@@ -17,6 +17,7 @@ CASES = [
     (v.run_shop_quarterly_visit_pivot, v.SHOP_QUARTERLY_VISIT_PIVOT_SQL),
     (v.run_visit_return_gaps, v.VISIT_RETURN_GAPS_SQL),
     (v.run_visit_sessions, v.VISIT_SESSIONS_SQL),
+    (v.run_visit_analysis_job, v.VISIT_ANALYSIS_JOB_SQL),
 ]
 
 
