@@ -73,3 +73,16 @@ def test_visit_sessions_edges(spark):
     got = sorted((r.userid, r.session_no, str(r.session_start), str(r.session_end), r.visits, r.days)
                  for r in v.visit_sessions(df).collect())
     assert got == [("u", 1, "2022-01-01", "2022-01-08", 3, 2), ("u", 2, "2022-01-16", "2022-01-16", 1, 1)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_unique_visitors_within_error(spark, request, which):
+    from tests.oracle import rows_of_sql
+
+    root = request.getfixturevalue(which)
+    got = {r.shop: r.uv_approx for r in v.run_approx_unique_visitors(spark, root).collect()}
+    _, exact = rows_of_sql(root, v.UNIQUE_VISITORS_SQL)
+    exact = dict(exact)
+    assert set(got) == set(exact)
+    for shop, n in exact.items():
+        assert abs(got[shop] - n) <= max(0.05 * n, 2 if n < 40 else 0)
