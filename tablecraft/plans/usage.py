@@ -99,7 +99,8 @@ def usage_partition_load(spark: SparkSession, raw: DataFrame, table: str) -> Dat
 
 def run_usage_partition_load(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "game")
-    return usage_partition_load(spark, read_table(spark, root, "game_usage_raw"), f"{database}.game_user")
+    return usage_partition_load(spark, read_table(spark, root, "game_usage_raw", RAW_USAGE_SCHEMA),
+                                f"{database}.game_user")
 
 
 def _built_usage_table(spark: SparkSession, root: str) -> str:

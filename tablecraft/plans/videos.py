@@ -90,7 +90,8 @@ def load_video_tables(spark: SparkSession, videos: DataFrame, creators: DataFram
 
 def run_video_tables_load(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "video")
-    return load_video_tables(spark, read_table(spark, root, "videos"), read_table(spark, root, "creators"), database)
+    return load_video_tables(spark, read_table(spark, root, "videos", VIDEO_SCHEMA),
+                             read_table(spark, root, "creators", CREATOR_SCHEMA), database)
 
 
 # ---------------------------------------------------------------- engagement by tag
@@ -516,4 +517,5 @@ def video_analysis_job(spark: SparkSession, videos: DataFrame, creators: DataFra
 
 def run_video_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "video_job")
-    return video_analysis_job(spark, read_table(spark, root, "videos"), read_table(spark, root, "creators"), database)
+    return video_analysis_job(spark, read_table(spark, root, "videos", VIDEO_SCHEMA),
+                              read_table(spark, root, "creators", CREATOR_SCHEMA), database)

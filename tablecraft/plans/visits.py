@@ -75,7 +75,7 @@ def load_visit_table(spark: SparkSession, visits: DataFrame, database: str) -> D
 
 def run_visit_log_load(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "visits")
-    return load_visit_table(spark, read_table(spark, root, "visit_log"), database)
+    return load_visit_table(spark, read_table(spark, root, "visit_log", VISIT_SCHEMA), database)
 
 
 LOAD_APPEND_TWICE_SQL = "SELECT userid, shop, visitdate FROM visit_log UNION ALL SELECT userid, shop, visitdate FROM visit_log"
@@ -431,4 +431,4 @@ def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) ->
 
 def run_visit_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     database, _ = catalog.scratch_database(spark, "visit_job")
-    return visit_analysis_job(spark, read_table(spark, root, "visit_log"), database)
+    return visit_analysis_job(spark, read_table(spark, root, "visit_log", VISIT_SCHEMA), database)

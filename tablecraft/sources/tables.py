@@ -9,10 +9,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``.
 
-    Parquet keeps the declared column types, and Spark prunes columns and pushes
-    filters into the scan, so callers can select only what they use.
+    With ``schema`` (a DDL string) the files are read with that declared schema instead of
+    the one stored in them, so a job always sees the columns and types it was written for.
+    Spark prunes columns and pushes filters into the scan, so callers can select only what
+    they use.
     """
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
