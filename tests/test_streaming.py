@@ -31,3 +31,24 @@ def test_late_visit_raises_later_totals(spark, tmp_path):
     got = sorted((str(r.visit_day), r.day_visit_cnt, r.accum_visit_cnt)
                  for r in vs.daily_visits_result(spark, folder).collect())
     assert got == [("2022-01-01", 2, 2), ("2022-01-03", 1, 3)]
+
+
+def test_hourly_windows_are_utc_whatever_the_session_zone(spark, tmp_path):
+    import datetime as dt
+
+    from tablecraft.streaming import sales
+
+    landing, folder, checkpoint = (str(tmp_path / n) for n in ("in", "hours", "cp"))
+    # made-up sales: two in the same UTC hour, one a day late, one without a province
+    ms = int(dt.datetime(2024, 3, 1, 5, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = [(ms, "11", "c", "u", "p"), (ms + 60_000, "11", "c", "u", "p"), (ms - 86_400_000, "11", "c", "u", "p"),
+            (ms, None, "c", "u", "p")]
+    spark.createDataFrame(rows, sales.PURCHASE_SCHEMA).coalesce(1).write.parquet(landing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        common.finish([sales.hourly_sales_stream(spark, landing, folder, checkpoint, state_partitions=2)])
+        got = sorted((r.province, r.window_start, r.units) for r in sales.hourly_sales_result(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("11", dt.datetime(2024, 2, 29, 5, 0), 1), ("11", dt.datetime(2024, 3, 1, 5, 0), 2)]
