@@ -4,7 +4,8 @@
     python -m tablecraft.cli run daily_cumulative_visits /data/tables --out /data/results/daily
 
 ``run`` reads the raw tables under the given folder, runs the named analysis and writes its
-result as Parquet to ``--out`` (or shows the first rows when no output is given).  The job
+result as Parquet to ``--out``, which must not exist yet (or shows the first rows when no
+output is given).  The job
 names are the ``run_*`` functions of the plan modules without their prefix.
 """
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one analysis")
     run.add_argument("job")
     run.add_argument("root", help="folder holding <table>.parquet inputs")
-    run.add_argument("--out", help="write the result here as Parquet (replaced if present)")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tablecraft-{args.job}").getOrCreate()
     result = available[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(20, truncate=False)
 

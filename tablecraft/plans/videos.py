@@ -184,10 +184,10 @@ def delimited_export(spark: SparkSession, rows: DataFrame, folder: str, sep: str
     """Write ``rows`` as headerless delimited text and read the folder back with their schema.
 
     Rows that plain delimited text cannot hold are written to ``<folder>/rejected`` (as
-    Parquet) instead.
+    Parquet) instead.  ``folder`` must be new: nothing already there is replaced.
     """
     rejected = write_delimited(rows, f"{folder}/lines", sep)
-    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
+    rejected.write.parquet(f"{folder}/rejected")
     return read_delimited(spark, f"{folder}/lines", rows.schema, sep)
 
 

@@ -33,14 +33,18 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool =
               state_partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch's updated aggregate rows to ``folder/batch_id=<n>``.
 
-    A replayed batch produces the same rows and overwrites its own folder, so the
-    changelog never holds a batch twice.  ``state_partitions`` sets the number of state
+    A batch replayed after a restart produces the same rows, so a batch folder that is
+    already committed (it has its ``_SUCCESS`` marker) is left as it is and the changelog
+    never holds a batch twice.  An attempt that failed before committing left only hidden
+    temporary files, which readers ignore.  ``state_partitions`` sets the number of state
     partitions for a new checkpoint (Spark fixes it at the first start, from
     ``spark.sql.shuffle.partitions``); a restarted stream keeps its original number.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        target = f"{folder}/batch_id={batch_id}"
+        if not _committed(batch.sparkSession, target):
+            batch.write.mode("append").parquet(target)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -58,6 +62,14 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool =
         spark.conf.set(key, before)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(marker)
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current aggregate: for each key, the values written by the latest batch."""
     log = spark.read.parquet(folder)
