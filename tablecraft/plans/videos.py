@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import parse_day, slash_to_dash
 from tablecraft.functions.numbers import percent_label
-from tablecraft.operators.ranking import global_positions, tile_of
+from tablecraft.operators.ranking import global_positions, tile_of, top_k_per_group
 from tablecraft.operators.reshape import expand_counts, weighted_entries
 from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table
@@ -424,6 +424,42 @@ def run_creator_video_summary(spark: SparkSession, root: str) -> DataFrame:
     return creator_video_summary(read_table(spark, root, "videos"), read_table(spark, root, "creators"))
 
 
+CREATOR_TAG_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT video_id, user_id, category FROM videos),
+t AS (SELECT DISTINCT video_id, user_id, tag
+      FROM (SELECT video_id, user_id, unnest(string_split(category, '_')) AS tag FROM d WHERE category IS NOT NULL)
+      WHERE tag <> ''),
+n AS (SELECT user_id, count(*) AS n_videos FROM d GROUP BY user_id),
+c AS (SELECT user_id, tag, count(*) AS tag_videos FROM t GROUP BY user_id, tag),
+r AS (SELECT c.*, n.n_videos, row_number() OVER (PARTITION BY c.user_id ORDER BY c.tag_videos DESC, c.tag) AS rank
+      FROM c JOIN n ON c.user_id = n.user_id)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, tag, tag_videos, CAST(tag_videos AS DOUBLE) / n_videos AS share
+FROM r WHERE rank <= 3
+"""
+
+
+def creator_tag_profile(videos: DataFrame, k: int = 3) -> DataFrame:
+    """Per author, the ``k`` tags on most of its videos and their share of its videos.
+
+    Copies are removed by video id; a video counts once per distinct non-empty tag.  Tags
+    are counted per (author, tag) with a map-side combine, the per-author video count is a
+    second small aggregate, and the top ``k`` per author is a grouped top-k with a partial
+    limit before the shuffle.  Ties go to the alphabetically first tag.
+    """
+    distinct = videos.dropDuplicates(["video_id"]).select("video_id", "user_id", "category")
+    per_author = distinct.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = distinct.select("video_id", "user_id", F.explode(F.array_distinct(tags(F.col("category")))).alias("tag"))
+    counts = tagged.filter(F.col("tag") != "").groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("tag_videos"))
+    top = top_k_per_group(counts, ["user_id"], [F.desc("tag_videos"), F.asc("tag")], k)
+    joined = top.join(per_author, "user_id")
+    return joined.select("user_id", "rank", "tag", "tag_videos",
+                         (F.col("tag_videos") / F.col("_n")).alias("share"))
+
+
+def run_creator_tag_profile(spark: SparkSession, root: str) -> DataFrame:
+    return creator_tag_profile(read_table(spark, root, "videos"))
+
+
 # ---------------------------------------------------------------- publishing
 
 PUBLISH_DATABASE_SQL = """

@@ -17,6 +17,7 @@ CASES = [
     (v.run_video_keyword_tag_mismatch, v.VIDEO_KEYWORD_TAG_MISMATCH_SQL),
     (v.run_caption_text_features, v.CAPTION_TEXT_FEATURES_SQL),
     (v.run_creator_video_summary, v.CREATOR_VIDEO_SUMMARY_SQL),
+    (v.run_creator_tag_profile, v.CREATOR_TAG_PROFILE_SQL),
     (v.run_publish_database, v.PUBLISH_DATABASE_SQL),
     (v.run_video_analysis_job, v.VIDEO_ANALYSIS_JOB_SQL),
 ]
