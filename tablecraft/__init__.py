@@ -7,6 +7,7 @@ The package is organised by layer:
 * ``sources`` - readers and writers (Parquet tables, delimited text, JSON lines, JDBC).
 * ``plans`` - the analyses themselves, one module per subject area.
 * ``streaming`` - Structured Streaming versions of the ingest and running-total jobs.
+* ``cli`` - a command-line runner (``python -m tablecraft list``).
 """
 
 __version__ = "0.1.0"
