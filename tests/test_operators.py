@@ -68,3 +68,39 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
     text = visits.run_unique_visitors(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<userid:string,shop:string>" in text
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _window_inputs(node, found):
+    """The first node below each Window that is not a projection, filter or another window."""
+    if node.nodeName() == "Window":
+        below = _children(node)[0]
+        while below.nodeName() in ("Project", "Filter", "Window", "WindowGroupLimit"):
+            below = _children(below)[0]
+        found.append(below.nodeName())
+    for child in _children(node):
+        _window_inputs(child, found)
+    return found
+
+
+def test_per_key_windows_read_aggregated_rows(spark, sf001):
+    from tablecraft.plans import usage, videos, visits
+
+    rows = usage.usage_rows(usage.read_table(spark, sf001, "game_usage_raw"))
+    jobs = {
+        "daily_cumulative_visits": visits.run_daily_cumulative_visits(spark, sf001),
+        "repeat_visitors": visits.run_repeat_visitors(spark, sf001),
+        "first_visit_flags": visits.run_first_visit_flags(spark, sf001),
+        "visit_return_gaps": visits.run_visit_return_gaps(spark, sf001),
+        "visit_sessions": visits.run_visit_sessions(spark, sf001),
+        "rapid_posts": videos.run_rapid_posts(spark, sf001),
+        "declining_usage": usage.declining_usage(rows),
+        "heavy_use_minors": usage.heavy_use_minors(rows),
+    }
+    for name, df in jobs.items():
+        inputs = _window_inputs(df._jdf.queryExecution().optimizedPlan(), [])
+        assert inputs and all(kind == "Aggregate" for kind in inputs), (name, inputs)
