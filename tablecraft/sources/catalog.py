@@ -130,6 +130,19 @@ def view_chain(spark: SparkSession, definitions: list[tuple[str, str]], final_sq
             spark.catalog.dropTempView(name)
 
 
+def partition_spec_rows(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
+    """One row per registered partition of ``name`` as ``partition`` ('k1=v1/k2=v2', the
+    catalog's own text) with its row count; an empty registered partition reports 0."""
+    registered = spark.sql(f"SHOW PARTITIONS {quote(name)}").select("partition")
+    spec = F.concat_ws("/", *[
+        F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+        for k in keys
+    ])
+    counts = spark.table(name).groupBy(spec.alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    return registered.join(counts, "partition", "left").select(
+        "partition", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
 def table_sizes(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
     """``table_name, row_count`` for the given tables of ``database``."""
     parts = [
