@@ -76,3 +76,31 @@ def test_cli_lists_and_runs(spark, sf001, tmp_path, capsys):
     out = str(tmp_path / "daily")
     cli.main(["run", "daily_cumulative_visits", sf001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_shared_dir_requires_setting_on_a_cluster():
+    import pytest
+
+    from tablecraft.session import shared_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "yarn"
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Session())
+
+
+def test_shared_dir_reads_the_setting(spark):
+    from tablecraft.session import new_run_dir, shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert shared_dir(spark) == configured
+    assert new_run_dir(spark, "x").startswith(configured + "/")
