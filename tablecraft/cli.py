@@ -32,6 +32,14 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def describe(name: str, fn: Callable) -> str:
+    """First docstring line of the analysis behind a job (or of the job itself)."""
+    analysis = getattr(inspect.getmodule(fn), name, None)
+    doc = inspect.getdoc(analysis) if callable(analysis) else None
+    doc = doc or inspect.getdoc(fn) or ""
+    return doc.splitlines()[0] if doc else ""
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tablecraft", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,8 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     available = jobs()
     if args.command == "list":
         for name, fn in available.items():
-            doc = inspect.getdoc(getattr(inspect.getmodule(fn), name, fn)) or ""
-            print(f"{name:32s} {doc.splitlines()[0] if doc else ''}")
+            print(f"{name:32s} {describe(name, fn)}")
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")

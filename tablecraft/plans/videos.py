@@ -89,6 +89,7 @@ def load_video_tables(spark: SparkSession, videos: DataFrame, creators: DataFram
 
 
 def run_video_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the video and creator tables of a new video database; return the loaded videos."""
     database, _ = catalog.scratch_database(spark, "video")
     return load_video_tables(spark, read_table(spark, root, "videos", VIDEO_SCHEMA),
                              read_table(spark, root, "creators", CREATOR_SCHEMA), database)

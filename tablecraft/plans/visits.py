@@ -74,6 +74,7 @@ def load_visit_table(spark: SparkSession, visits: DataFrame, database: str) -> D
 
 
 def run_visit_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw visits into a typed visit table with a quarantine; return the table."""
     database, _ = catalog.scratch_database(spark, "visits")
     return load_visit_table(spark, read_table(spark, root, "visit_log", VISIT_SCHEMA), database)
 
