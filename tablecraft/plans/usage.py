@@ -514,9 +514,8 @@ def game_usage_job(spark: SparkSession, raw_path: str, city_path: str, database:
     raw = attach_external(spark, f"{database}.game_raw", RAW_USAGE_SCHEMA.replace(" string", " STRING"), raw_path)
     cities = attach_external(spark, f"{database}.user_city", "user_id STRING, city STRING", city_path)
     usage = load_usage_partitions(spark, raw, f"{database}.game_user")
-    heavy = usage.filter(F.col("duration") > 2).select("user_id").distinct()
-    catalog.save_table(heavy, f"{database}.high_duration_users")
     results = {
+        "high_duration_users": usage.filter(F.col("duration") > 2).select("user_id").distinct(),
         "legal_dept_users": heavy_use_minors(usage),
         "avg_usage_per_user": avg_usage_per_user(usage),
         "gender_ratio": gender_ratio(usage),
@@ -525,9 +524,8 @@ def game_usage_job(spark: SparkSession, raw_path: str, city_path: str, database:
         "city_audience": city_audience(usage, cities),
         "declining_usage": declining_usage(usage),
     }
-    for name, df in results.items():
-        catalog.save_table(df, f"{database}.{name}")
-    return catalog.table_sizes(spark, database, ["game_user", "high_duration_users", *results])
+    catalog.save_tables({f"{database}.{name}": df for name, df in results.items()})
+    return catalog.table_sizes(spark, database, ["game_user", *results])
 
 
 def run_game_usage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -544,8 +544,7 @@ def video_analysis_job(spark: SparkSession, videos: DataFrame, creators: DataFra
             "rapid_posts": rapid_posts(v),
             "top_creator_quality": top_creator_quality(v, c),
         }
-        for name, df in results.items():
-            catalog.save_table(df, f"{database}.{name}")
+        catalog.save_tables({f"{database}.{name}": df for name, df in results.items()})
     finally:
         for view in views:
             spark.catalog.dropTempView(f"{database}_{view}")

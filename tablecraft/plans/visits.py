@@ -424,8 +424,7 @@ def visit_analysis_job(spark: SparkSession, visits: DataFrame, database: str) ->
         "top_visitors_exact": top_visitors_exact(stored),
         "unique_visitors": unique_visitors(stored),
     }
-    for name, df in results.items():
-        catalog.save_table(df, f"{database}.{name}")
+    catalog.save_tables({f"{database}.{name}": df for name, df in results.items()})
     names = ["visits", *results]
     return catalog.table_sizes(spark, database, names)
 
