@@ -73,8 +73,8 @@ def load_video_tables(spark: SparkSession, videos: DataFrame, creators: DataFram
     ``has_creator``; rows with an unreadable date or an unknown author are also stored in
     ``<database>.video_issues``.
     """
-    catalog.save_table(videos.select(*VIDEO_COLUMNS), f"{database}.video")
-    catalog.save_table(creators.select("creator_id", "follower", "followed"), f"{database}.creator")
+    catalog.save_tables({f"{database}.video": videos.select(*VIDEO_COLUMNS),
+                         f"{database}.creator": creators.select("creator_id", "follower", "followed")})
     stored = spark.table(f"{database}.video")
     ids = spark.table(f"{database}.creator").select(F.col("creator_id").alias("_cid")).distinct()
     loaded = (
@@ -490,10 +490,10 @@ def publish_database(spark: SparkSession, tables: dict[str, DataFrame], name: st
     missing = [k for k in properties if stored.filter(F.col("key") == k).limit(1).count() == 0]
     if missing:
         raise RuntimeError(f"database properties not recorded: {missing}")
+    catalog.save_tables({f"{name}.{table}": df for table, df in tables.items()})
     parts = []
-    for table, df in tables.items():
+    for table in tables:
         qualified = f"{name}.{table}"
-        catalog.save_table(df, qualified)
         inside = _plain_path(catalog.table_location(spark, qualified)).startswith(_plain_path(location) + "/")
         parts.append(
             spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -530,8 +530,7 @@ def video_analysis_job(spark: SparkSession, videos: DataFrame, creators: DataFra
     The analyses read the stored tables through named temporary views, which are dropped at
     the end; every table is replaced, so a rerun gives the same tables.
     """
-    catalog.save_table(videos, f"{database}.video")
-    catalog.save_table(creators, f"{database}.creator")
+    catalog.save_tables({f"{database}.video": videos, f"{database}.creator": creators})
     views = {"video_src": spark.table(f"{database}.video"), "creator_src": spark.table(f"{database}.creator")}
     for view, df in views.items():
         df.createOrReplaceTempView(f"{database}_{view}")
