@@ -72,9 +72,15 @@ def load_usage_partitions(spark: SparkSession, raw: DataFrame, table: str) -> Da
     stored table.
     """
     create_usage_table(spark, table)
-    with dynamic_partition_overwrite(spark):
+
+    def load_days() -> None:
         usage_rows(raw).select(*USAGE_COLUMNS).write.insertInto(table, overwrite=True)
-    catalog.save_table(rejected_usage_rows(raw), f"{table}_rejects")
+
+    def report_rejects() -> None:
+        catalog.save_table(rejected_usage_rows(raw), f"{table}_rejects")
+
+    with dynamic_partition_overwrite(spark):
+        catalog.run_parallel(load_days, report_rejects)
     return spark.table(table)
 
 

@@ -58,21 +58,27 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
     writer.saveAsTable(name)
 
 
-def save_tables(tables: dict[str, DataFrame], parallel: int = 4, mode: str = "overwrite") -> None:
-    """Write several independent tables at once.
+def run_parallel(*writes, parallel: int = 4) -> None:
+    """Run independent write steps (callables) at once, each from its own driver thread.
 
-    Each write is its own Spark job, submitted from its own driver thread, so small jobs
-    overlap instead of queueing; on a busy cluster the scheduler shares the executors
-    between them.  The first failure is raised after all writes have finished.
+    Each step is its own Spark job, so small jobs overlap instead of queueing; on a busy
+    cluster the scheduler shares the executors between them.  The first failure is raised
+    after all steps have finished.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(save_table, df, name, mode) for name, df in tables.items()]
+        futures = [pool.submit(step) for step in writes]
     for future in futures:
         future.result()
 
 
+def save_tables(tables: dict[str, DataFrame], parallel: int = 4, mode: str = "overwrite") -> None:
+    """Write several independent tables at once (see :func:`run_parallel`)."""
+    run_parallel(*[(lambda df=df, name=name: save_table(df, name, mode)) for name, df in tables.items()],
+                 parallel=parallel)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The storage location the catalog records for ``name``."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").filter(F.col("col_name") == "Location")
