@@ -66,11 +66,11 @@ def load_visit_table(spark: SparkSession, visits: DataFrame, database: str) -> D
     ``<database>.visits_quarantine``.
     """
     typed = typed_visits(visits)
-    catalog.save_table(typed, f"{database}.visits")
-    stored = spark.table(f"{database}.visits")
-    catalog.save_table(stored.filter(~F.col("valid")).select("userid", "shop", "visitdate"),
-                       f"{database}.visits_quarantine")
-    return stored
+    catalog.save_tables({
+        f"{database}.visits": typed,
+        f"{database}.visits_quarantine": typed.filter(~F.col("valid")).select("userid", "shop", "visitdate"),
+    })
+    return spark.table(f"{database}.visits")
 
 
 def run_visit_log_load(spark: SparkSession, root: str) -> DataFrame:
