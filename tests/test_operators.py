@@ -104,3 +104,38 @@ def test_per_key_windows_read_aggregated_rows(spark, sf001):
     for name, df in jobs.items():
         inputs = _window_inputs(df._jdf.queryExecution().optimizedPlan(), [])
         assert inputs and all(kind == "Aggregate" for kind in inputs), (name, inputs)
+
+
+def _reference_day(text):
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    s = text.replace("/", "-").strip(" ")
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", s)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+date_text = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d, sep, pad: f"{' ' * pad}{y:04d}{sep}{m}{sep}{d}{' ' * pad}",
+              st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["/", "-", "."]),
+              st.integers(0, 1)),
+    st.text("0123456789/- T:x", max_size=12),
+)
+
+
+@SETTINGS
+@given(texts=st.lists(date_text, min_size=1, max_size=30))
+def test_parse_day_matches_a_plain_python_reading(spark, texts):
+    from tablecraft.functions.dates import parse_day
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", parse_day("t").alias("d")).collect()}
+    assert got == {i: _reference_day(t) for i, t in enumerate(texts)}
