@@ -139,3 +139,30 @@ def test_parse_day_matches_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.d for r in df.select("i", parse_day("t").alias("d")).collect()}
     assert got == {i: _reference_day(t) for i, t in enumerate(texts)}
+
+
+def _reference_long(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+long_text = st.one_of(
+    st.none(),
+    st.builds(lambda sign, n, zeros: f"{sign}{'0' * zeros}{n}", st.sampled_from(["", "+", "-"]),
+              st.integers(0, 2 ** 64), st.integers(0, 3)),
+    st.text("0123456789+- ٣１x.e", max_size=8),
+)
+
+
+@SETTINGS
+@given(texts=st.lists(long_text, min_size=1, max_size=30))
+def test_strict_long_matches_a_plain_python_reading(spark, texts):
+    from tablecraft.functions.numbers import strict_long
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", strict_long("t").alias("v")).collect()}
+    assert got == {i: _reference_long(t) for i, t in enumerate(texts)}
