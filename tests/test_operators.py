@@ -166,3 +166,16 @@ def test_strict_long_matches_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", strict_long("t").alias("v")).collect()}
     assert got == {i: _reference_long(t) for i, t in enumerate(texts)}
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.one_of(st.none(), st.text("ab,\\N\n\rc ", max_size=6)),
+                                 st.one_of(st.none(), st.text("\\,x", max_size=4))), min_size=1, max_size=20))
+def test_escaped_text_round_trips_any_values(spark, tmp_path_factory, values):
+    from tablecraft.sources import text as tx
+
+    df = spark.createDataFrame(values, "a string, b string")
+    path = str(tmp_path_factory.mktemp("escaped") / "lines")
+    tx.write_delimited(df, path, ",", escape=True)
+    back = tx.read_delimited(spark, path, df.schema, ",", escape=True)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
