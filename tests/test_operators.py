@@ -179,3 +179,25 @@ def test_escaped_text_round_trips_any_values(spark, tmp_path_factory, values):
     tx.write_delimited(df, path, ",", escape=True)
     back = tx.read_delimited(spark, path, df.schema, ",", escape=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def _reference_map(text):
+    if text is None:
+        return None
+    out = {}
+    for piece in text.split(","):
+        key, sep, value = piece.partition(":")
+        key = key.strip(" ")
+        if key:
+            out[key] = value.strip(" ") if sep else None
+    return out
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.none(), st.text("ab:, ", max_size=12)), min_size=1, max_size=20))
+def test_text_to_map_matches_a_plain_python_reading(spark, texts):
+    from tablecraft.plans.staff import text_to_map
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.m for r in df.select("i", text_to_map(F.col("t")).alias("m")).collect()}
+    assert got == {i: _reference_map(t) for i, t in enumerate(texts)}
