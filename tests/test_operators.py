@@ -201,3 +201,24 @@ def test_text_to_map_matches_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.m for r in df.select("i", text_to_map(F.col("t")).alias("m")).collect()}
     assert got == {i: _reference_map(t) for i, t in enumerate(texts)}
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.none(), st.text("abA\r\n ", max_size=10)), min_size=1, max_size=20))
+def test_line_counts_match_a_plain_python_split(spark, texts):
+    import re
+
+    from tablecraft.plans.textjobs import lines_containing
+
+    lines = []
+    for t in texts:
+        if t is None:
+            continue
+        pieces = re.split(r"\r\n|\r|\n", t)
+        if len(pieces) > 1 and pieces[-1] == "":
+            pieces = pieces[:-1]
+        lines.extend(pieces)
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    r = lines_containing(df).first()
+    want = (len(lines), sum("a" in x for x in lines), sum("b" in x for x in lines))
+    assert (r.lines or 0, r.lines_with_a or 0, r.lines_with_b or 0) == want
