@@ -222,3 +222,24 @@ def test_line_counts_match_a_plain_python_split(spark, texts):
     r = lines_containing(df).first()
     want = (len(lines), sum("a" in x for x in lines), sum("b" in x for x in lines))
     assert (r.lines or 0, r.lines_with_a or 0, r.lines_with_b or 0) == want
+
+
+def _reference_label(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if x is None:
+        return None
+    fixed = format(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), "f")
+    trimmed = fixed.rstrip("0")
+    return (trimmed + "0" if trimmed.endswith(".") else trimmed) + "%"
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.floats(0, 1e6, allow_nan=False),
+                                 st.integers(0, 100000).map(lambda n: n / 1000)), min_size=1, max_size=30))
+def test_percent_label_matches_decimal_rounding(spark, values):
+    from tablecraft.functions.numbers import percent_label
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.p for r in df.select("i", percent_label(F.col("x")).alias("p")).collect()}
+    assert got == {i: _reference_label(v) for i, v in enumerate(values)}
