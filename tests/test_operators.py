@@ -106,7 +106,7 @@ def test_per_key_windows_read_aggregated_rows(spark, sf001):
         assert inputs and all(kind == "Aggregate" for kind in inputs), (name, inputs)
 
 
-def _reference_day(text):
+def _python_day(text):
     import datetime as dt
     import re
 
@@ -138,10 +138,10 @@ def test_parse_day_matches_a_plain_python_reading(spark, texts):
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.d for r in df.select("i", parse_day("t").alias("d")).collect()}
-    assert got == {i: _reference_day(t) for i, t in enumerate(texts)}
+    assert got == {i: _python_day(t) for i, t in enumerate(texts)}
 
 
-def _reference_long(text):
+def _python_long(text):
     import re
 
     if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
@@ -165,7 +165,7 @@ def test_strict_long_matches_a_plain_python_reading(spark, texts):
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", strict_long("t").alias("v")).collect()}
-    assert got == {i: _reference_long(t) for i, t in enumerate(texts)}
+    assert got == {i: _python_long(t) for i, t in enumerate(texts)}
 
 
 @SETTINGS
@@ -181,7 +181,7 @@ def test_escaped_text_round_trips_any_values(spark, tmp_path_factory, values):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
-def _reference_map(text):
+def _python_map(text):
     if text is None:
         return None
     out = {}
@@ -200,7 +200,7 @@ def test_text_to_map_matches_a_plain_python_reading(spark, texts):
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.m for r in df.select("i", text_to_map(F.col("t")).alias("m")).collect()}
-    assert got == {i: _reference_map(t) for i, t in enumerate(texts)}
+    assert got == {i: _python_map(t) for i, t in enumerate(texts)}
 
 
 @SETTINGS
@@ -224,7 +224,7 @@ def test_line_counts_match_a_plain_python_split(spark, texts):
     assert (r.lines or 0, r.lines_with_a or 0, r.lines_with_b or 0) == want
 
 
-def _reference_label(x):
+def _python_label(x):
     from decimal import ROUND_HALF_UP, Decimal
 
     if x is None:
@@ -242,4 +242,4 @@ def test_percent_label_matches_decimal_rounding(spark, values):
 
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
     got = {r.i: r.p for r in df.select("i", percent_label(F.col("x")).alias("p")).collect()}
-    assert got == {i: _reference_label(v) for i, v in enumerate(values)}
+    assert got == {i: _python_label(v) for i, v in enumerate(values)}
