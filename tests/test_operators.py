@@ -243,3 +243,14 @@ def test_percent_label_matches_decimal_rounding(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
     got = {r.i: r.p for r in df.select("i", percent_label(F.col("x")).alias("p")).collect()}
     assert got == {i: _python_label(v) for i, v in enumerate(values)}
+
+
+@SETTINGS
+@given(lines=st.lists(st.text("0123456789+- \t　x", max_size=14), min_size=1, max_size=20))
+def test_integer_tokens_match_a_plain_python_split(spark, lines):
+    from tablecraft.plans.textjobs import integer_tokens
+
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = sorted((r.line_no, r.pos, r.token, r.value) for r in integer_tokens(df).collect())
+    want = sorted((i, p, tok, _python_long(tok)) for i, t in enumerate(lines) for p, tok in enumerate(t.split()))
+    assert got == want
