@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16 << 20
+PART_BYTES = 12 << 20
 
 
 def count_parts(docs: DataFrame, column: str = "text", part_bytes: int = PART_BYTES) -> int:

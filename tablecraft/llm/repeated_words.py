@@ -24,7 +24,7 @@ from tablecraft.llm.words import Words, covered, slices
 from tablecraft.sources.tables import read_table
 
 WINDOW_WORDS = 13
-BLOCK_WINDOWS = 4_000_000
+BLOCK_WINDOWS = 1_500_000
 
 COUNTS = ("n_words", "n_removed", "n_paths")
 KINDS = {"edge": "uint64", "doc": "int64", "word": "int32", "source": "int64", "source_word": "int32"}
