@@ -29,7 +29,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_LETTERS = np.random.default_rng(20240607).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LETTERS = np.random.default_rng(20240607).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @lru_cache(maxsize=2)
@@ -118,7 +118,7 @@ class Words:
         edge[offsets] = True
         edge[1:-1] |= ~inside[1:]
         ends = np.flatnonzero(inside & edge[1:]) + 1
-        return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets), span_hashes(_LETTERS[data], starts, ends))
+        return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets), span_hashes(LETTERS[data], starts, ends))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
