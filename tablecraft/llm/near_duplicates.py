@@ -5,10 +5,11 @@ Documents are posted under each coordinate-value pair; documents that share one
 candidates, and their full shingle sets decide.  At a similarity of 0.8 two documents share no
 coordinate once in about a thousand million pairs.
 
-Large posting lists are merged rather than paired.  Equal sets count as one document.  First each
-document is compared with the smallest one on its lists, which joins most copies.  Only lists
-on which several components are left are looked at again, and there only documents outside
-the component of the list's smallest document are compared with the rest.
+Large posting lists are merged rather than paired.  Equal sets count as one document.  Each
+document is compared with the smallest one on its lists, then, where lists still hold several
+components, with the one on them that has the fewest shingles of its own.  Only documents that stay
+outside the largest component of a list are compared with the others on it, and only where the
+shingles that they share with anyone could suffice.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from tablecraft.llm.words import Words, mix, slices
 from tablecraft.session import ensure_checkpoint_dir
 from tablecraft.sources.tables import read_table
 
-COORDINATES = 40
-MINIMA = 4
+COORDINATES = 52
+MINIMA = 5
 SIGNATURE = "doc_id long, n_shingles long, set_id long, set_check long, coordinates array<long>"
 RESULTS = ("n_shingles", "component_id", "kept")
 
@@ -94,6 +95,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def _open_lists(posted: DataFrame, links: DataFrame) -> DataFrame:
+    """Postings on lists whose documents are in more than one component so far, with each one's ``group``."""
+    found = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+    placed = posted.join(found, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    mixed = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("list")
+    return placed.join(mixed, "list", "left_semi").checkpoint()
+
+
+def _shared_sizes(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The set size of each of ``docs``, and how many of its shingles another one has too.
+
+    No other document can share more than these, which rules out most pairs without comparing them.
+    """
+    chosen = sets.join(docs.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi")
+    single = chosen.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    size = F.size("shingles")
+    return chosen.join(own, "doc_id", "left").select(F.col("doc_id").alias("doc"), size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document that has a word.
 
@@ -114,15 +135,21 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
 
     nearest = posted.groupBy("doc").agg(F.min("head").alias("head")).where("head < doc")
     links = _linked(nearest.select(F.col("head").alias("a"), F.col("doc").alias("b")), sets, percent).checkpoint()
-    found = connected_components(links)
-
-    label = lambda column: F.coalesce("component", column)
-    placed = posted.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", label("doc")).drop("component")
-    placed = placed.join(found.withColumnRenamed("node", "head"), "head", "left").withColumn("main", label("head")).drop("component", "head")
-    outside = placed.where("group != main").select("list", F.col("doc").alias("b"), F.col("group").alias("group_b"))
-    open_lists = outside.select("list").distinct()
-    inside = placed.join(open_lists, "list", "left_semi").select("list", F.col("doc").alias("a"), F.col("group").alias("group_a"))
-    rest = inside.join(outside, "list").where("group_a != group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    crowd = _open_lists(posted, links)
+    sizes = _shared_sizes(crowd.select("doc").distinct(), sets)
+    crowd = crowd.join(sizes, "doc").where(100 * F.col("shared") >= percent * F.col("size")).checkpoint()
+    cleanest = crowd.groupBy("list").agg(F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "doc", "group")).alias("clean"))
+    nearest = crowd.join(cleanest, "list").where("group != clean.group").groupBy("doc").agg(F.min("clean").alias("clean"))
+    links = links.union(_linked(nearest.select(F.col("clean.doc").alias("a"), F.col("doc").alias("b")), sets, percent)).checkpoint()
+
+    crowd = _open_lists(crowd.drop("group"), links)
+    largest = crowd.groupBy("list", "group").count().groupBy("list").agg(F.max(F.struct("count", "group")).alias("main"))
+    outside = crowd.join(largest, "list").where("group != main.group").drop("main")
+    one, other = (x.select("list", *(F.col(c).alias(f"{c}_{n}") for c in ("doc", "group", "size", "shared"))) for n, x in (("a", crowd), ("b", outside)))
+    most = F.least("shared_a", "shared_b")
+    possible = (F.col("group_a") != F.col("group_b")) & (100 * most >= percent * (F.col("size_a") + F.col("size_b") - most))
+    rest = one.join(other, (one["list"] == other["list"]) & possible).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
     links = links.union(_linked(rest, sets, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "one")
