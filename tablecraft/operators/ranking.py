@@ -79,16 +79,16 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
     """Tile number (1..tiles) of a 1-based position among ``total`` rows, as NTILE assigns.
 
     With ``q, m = divmod(total, tiles)`` the first ``m`` tiles hold ``q + 1`` rows and the
-    remaining tiles hold ``q`` rows.  Arithmetic is done in decimals, so it stays exact
-    for any row count.
+    remaining tiles hold ``q`` rows.  Division is by whole numbers, so it is exact for any
+    row count.
     """
-    exact = "decimal(38,0)"
-    n, pos = total.cast(exact), position.cast(exact)
-    q = F.floor(n / tiles)
+    n, pos = total.cast("bigint"), position.cast("bigint")
+    whole = lambda a, b: F.call_function("div", a, b)
+    q = whole(n, F.lit(tiles).cast("bigint"))
     m = n - q * tiles
     big = m * (q + 1)
-    head = F.floor((pos - 1) / (q + 1)) + 1
-    tail = m + F.floor((pos - 1 - big) / F.greatest(q, F.lit(1))) + 1
+    head = whole(pos - 1, q + 1) + 1
+    tail = m + whole(pos - 1 - big, F.greatest(q, F.lit(1).cast("bigint"))) + 1
     return F.when(pos <= big, head).otherwise(tail).cast("int")
 
 

@@ -41,22 +41,13 @@ def top_products_result(spark: SparkSession, folder: str, k: int = 3) -> DataFra
 
 
 def hourly_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
-                        late_tolerance: str | None = None, fmt: str = "parquet",
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Units per province and event-time hour, kept current as events arrive.
 
-    By default every event counts however late it arrives: the state holds one counter
-    per (province, hour), which grows by one row per province per hour.  With
-    ``late_tolerance`` (for example '73 hours') an event-time watermark lets Spark drop the
-    state of closed hours, and events later than the tolerance are ignored.
+    Every event counts however late it arrives: the state holds one counter per (province,
+    hour), which grows by one row per province per hour.
     """
     sales = file_stream(spark, landing, PURCHASE_SCHEMA, fmt).filter(F.col("province").isNotNull())
-    if late_tolerance:
-        timed = sales.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", late_tolerance)
-        hourly = timed.groupBy(F.window("event_time", "1 hour"), "province").agg(F.count(F.lit(1)).alias("units"))
-        start = utc_wall_clock(F.unix_millis(F.col("window.start")))
-        return changelog(hourly.select("province", start.alias("window_start"), "units"), folder, checkpoint,
-                         state_partitions=state_partitions)
     hour_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3600000))
     hourly = sales.groupBy("province", utc_wall_clock(hour_ms).alias("window_start")).agg(
         F.count(F.lit(1)).alias("units"))

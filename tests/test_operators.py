@@ -221,7 +221,7 @@ def test_line_counts_match_a_plain_python_split(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     r = lines_containing(df).first()
     want = (len(lines), sum("a" in x for x in lines), sum("b" in x for x in lines))
-    assert (r.lines or 0, r.lines_with_a or 0, r.lines_with_b or 0) == want
+    assert (r.lines, r.lines_with_a, r.lines_with_b) == want
 
 
 def _python_label(x):
@@ -254,3 +254,29 @@ def test_integer_tokens_match_a_plain_python_split(spark, lines):
     got = sorted((r.line_no, r.pos, r.token, r.value) for r in integer_tokens(df).collect())
     want = sorted((i, p, tok, _python_long(tok)) for i, t in enumerate(lines) for p, tok in enumerate(t.split()))
     assert got == want
+
+
+def test_tiles_are_exact_at_any_row_count(spark):
+    from tablecraft.operators.ranking import tile_of
+
+    rows = []
+    for total in (100_000_000, 10_000_000_003):
+        q, m = divmod(total, 5)
+        end = 0
+        for tile in range(1, 6):
+            rows.append((end + 1, total, tile))
+            end += q + (tile <= m)
+            rows.append((end, total, tile))
+    table = spark.createDataFrame(rows, "position long, total long, tile int")
+    assert all(r.got == r.tile for r in table.withColumn("got", tile_of(table.position, table.total, 5)).collect())
+
+
+def test_labels_counts_and_white_space_at_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from tablecraft.functions.numbers import percent_label, strip_space
+    from tablecraft.plans.textjobs import lines_containing
+
+    one = spark.createDataFrame([(60.0, "\u0085 7\u0085")], "x double, t string")
+    assert tuple(one.select(percent_label(F.col("x"), 0), percent_label(F.col("x")), strip_space("t")).first()) == ("60%", "60.0%", "7")
+    assert tuple(lines_containing(spark.createDataFrame([], "text string")).first()) == (0, 0, 0)
