@@ -27,6 +27,7 @@ from tablecraft.sources.tables import read_table
 
 LENGTH = 400
 GRAM = 16
+PART_BYTES = 5 << 20
 COUNTS = ("n_bytes", "n_removed", "n_spans")
 STRETCH = "part int, doc_id long, first long, last long, content binary"
 
@@ -87,13 +88,21 @@ def _suspects(docs: pa.Table, keys: pa.Table, length: int, parts: int) -> pa.Tab
 
 
 def _intervals(data: np.ndarray, length: int) -> np.ndarray:
-    """For each place, the number of its interval of strings of ``length`` bytes."""
+    """For each place, the number of its interval of strings of ``length`` bytes.
+
+    Expansion begins with strings of eight bytes.  Intervals of one place stay as they are, since
+    longer strings can't join them.
+    """
     size = 8
-    ids = np.unique(np.ndarray(len(data) - size + 1, "<u8", data.tobytes(), 0, (1,)), return_inverse=True)[1]
+    _, ids, counts = np.unique(np.ndarray(len(data) - size + 1, "<u8", data.tobytes(), 0, (1,)), return_inverse=True, return_counts=True)
+    used, active = len(counts), np.flatnonzero(counts[ids] > 1)
     while size < length:
         step = min(size, length - size)
-        ids = np.unique(ids[:-step].astype(np.int64) * (len(data) + 1) + ids[step:], return_inverse=True)[1]
         size += step
+        active = active[active + size <= len(data)]
+        _, new, counts = np.unique(ids[active] * (8 * len(data)) + ids[active + step], return_inverse=True, return_counts=True)
+        ids[active] = used + new
+        used, active = used + len(counts), active[counts[new] > 1]
     return ids
 
 
@@ -164,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stay whole, and rows without ``doc_id`` pass unchanged.  Strings are judged on the input.
     """
     docs = docs.drop(*COUNTS).withColumn("doc_id", F.col("doc_id").cast("long"))
-    parts = count_parts(docs)
+    parts = count_parts(docs, part_bytes=PART_BYTES)
     part = fresh_name(docs, "part")
     place = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
