@@ -7,9 +7,10 @@ coordinate once in about a thousand million pairs.
 
 Large posting lists are merged rather than paired.  Equal sets count as one document.  Each
 document is compared with the smallest one on its lists, then, where lists still hold several
-components, with the one on them that has the fewest shingles of its own.  Only documents that stay
-outside the largest component of a list are compared with the others on it, and only where the
-shingles that they share with anyone could suffice.
+components, with a centre: of all documents that such lists connect, the one with the fewest shingles
+of its own.  Documents that are unlike the centre can only be like others that differ from it in the
+same shingles, so the last pairs come from an inverted join of these differences, cut to the rarest
+that must meet.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.components import connected_components
@@ -115,6 +116,39 @@ def _shared_sizes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return chosen.join(own, "doc_id", "left").select(F.col("doc_id").alias("doc"), size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
+def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each document differs from a ``centre``: the shingles that only one of them has.
+
+    ``excess`` is (100 + percent) * differences - (100 - percent) * set size.  Two documents of one
+    centre are alike enough only if they share differences, at least the sum of both excesses
+    over 2 * (100 + percent).
+    """
+    one, other = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("_centre")), sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("_doc"))
+    changed = around.join(one, "centre").join(other, "doc").withColumn("changed", F.concat(F.array_except("_doc", "_centre"), F.array_except("_centre", "_doc")))
+    size, others, n = F.size("_doc"), F.size("_centre"), F.size("changed")
+    linked = (100 + percent) * n <= (100 - percent) * (size + others)
+    return changed.select("centre", "doc", "changed", linked.alias("linked"), ((100 + percent) * n - (100 - percent) * size).alias("excess"))
+
+
+def _pairs_around_centres(apart: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may still be alike: one is not linked to the centre and they are in different groups.
+
+    Such a pair shares differences from the centre.  Each document's are put in order, the rarest
+    first, and those that nobody shares are left out.  At the first one that both have, enough must be left in either.
+    """
+    found = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+    placed = apart.join(found, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    open_centres = placed.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("centre")
+    single = placed.join(open_centres, "centre", "left_semi").select("centre", "doc", "group", "linked", "excess", F.explode("changed").alias("shingle"))
+    common = single.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("centre", "shingle", "n")
+    rest = Window.partitionBy("centre", "doc").orderBy(F.desc("n"), F.desc("shingle"))
+    ranked = single.join(common, ["centre", "shingle"]).withColumn("left", 2 * (100 + percent) * F.row_number().over(rest)).checkpoint()
+    one, other = (x.select("centre", "shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("doc", "group", "excess", "left"))) for n, x in (("a", ranked), ("b", ranked.where("not linked"))))
+    enough = F.least("left_a", "left_b") >= F.col("excess_a") + F.col("excess_b")
+    met = one.join(other, (one["centre"] == other["centre"]) & (one["shingle"] == other["shingle"]) & (F.col("group_a") != F.col("group_b")) & enough)
+    return met.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document that has a word.
 
@@ -137,20 +171,15 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
     links = _linked(nearest.select(F.col("head").alias("a"), F.col("doc").alias("b")), sets, percent).checkpoint()
 
     crowd = _open_lists(posted, links)
-    sizes = _shared_sizes(crowd.select("doc").distinct(), sets)
-    crowd = crowd.join(sizes, "doc").where(100 * F.col("shared") >= percent * F.col("size")).checkpoint()
-    cleanest = crowd.groupBy("list").agg(F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "doc", "group")).alias("clean"))
-    nearest = crowd.join(cleanest, "list").where("group != clean.group").groupBy("doc").agg(F.min("clean").alias("clean"))
-    links = links.union(_linked(nearest.select(F.col("clean.doc").alias("a"), F.col("doc").alias("b")), sets, percent)).checkpoint()
-
-    crowd = _open_lists(crowd.drop("group"), links)
-    largest = crowd.groupBy("list", "group").count().groupBy("list").agg(F.max(F.struct("count", "group")).alias("main"))
-    outside = crowd.join(largest, "list").where("group != main.group").drop("main")
-    one, other = (x.select("list", *(F.col(c).alias(f"{c}_{n}") for c in ("doc", "group", "size", "shared"))) for n, x in (("a", crowd), ("b", outside)))
-    most = F.least("shared_a", "shared_b")
-    possible = (F.col("group_a") != F.col("group_b")) & (100 * most >= percent * (F.col("size_a") + F.col("size_b") - most))
-    rest = one.join(other, (one["list"] == other["list"]) & possible).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
-    links = links.union(_linked(rest, sets, percent))
+    sizes = _shared_sizes(crowd.select("doc").distinct(), sets).where(100 * F.col("shared") >= percent * F.col("size")).checkpoint()
+    crowd = crowd.join(sizes.select("doc"), "doc")
+    near = connected_components(crowd.select(F.col("head").alias("a"), F.col("doc").alias("b"))).withColumnRenamed("node", "doc").join(sizes, "doc")
+    cleanest = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "doc"))["doc"]
+    centres = near.groupBy("component").agg(cleanest.alias("centre"))
+    around = near.join(centres, "component").where("doc != centre").select("centre", "doc")
+    apart = _differences(around, sets, percent).checkpoint()
+    links = links.union(apart.where("linked").select(F.col("centre").alias("a"), F.col("doc").alias("b"))).checkpoint()
+    links = links.union(_linked(_pairs_around_centres(apart, links, percent), sets, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "one")
     members = classes.select("set_id", "set_check", "n_shingles", F.col("one.doc_id").alias("one"))

@@ -50,6 +50,24 @@ def test_groups_equal_all_pairs(spark):
         assert got == plain(rows, length)
 
 
+def test_copies_around_the_threshold(spark):
+    """Texts are made up for the test: one text's many copies with so many changes that about half are not linked to it."""
+    pick = random.Random(5)
+    some = lambda: pick.choice("abcdef") + str(pick.randrange(9))
+    text = [some() for _ in range(90)]
+    rows = []
+    for i in range(400):
+        words = list(text)
+        for _ in range(pick.randrange(2, 9)):
+            at = pick.randrange(len(words))
+            words[at : at + pick.randrange(2)] = [some() for _ in range(pick.randrange(3))]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in mark_near_duplicates(docs, 2).collect()}
+    assert got == plain(rows, 2)
+    assert 1 < len({component for _, component in got.values()}) < 400
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert mark_near_duplicates(empty).collect() == []
