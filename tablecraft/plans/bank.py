@@ -176,11 +176,13 @@ def train_subscription_model(customers: DataFrame):
 
 
 def score_customers(model, customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every customer with the probability of subscribing and the predicted answer."""
+    """Every customer with the probability of subscribing and the predicted answer; ``y`` may be unknown and stays as it is."""
+    from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
     columns = [c for c in customers.columns if c not in keep]
-    scored = model.transform(_with_doubles(customers.withColumn("y", F.coalesce("y", F.lit("no")))))
+    *inputs, _label, classifier = model.stages
+    scored = PipelineModel([*inputs, classifier]).transform(_with_doubles(customers))
     p_yes = vector_to_array("probability")[1]
     return scored.select(
         *[F.col(c).cast("int") if c in NUMERIC else F.col(c) for c in columns],

@@ -128,16 +128,19 @@ def overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, day: s
     """Replace partition ``p_date = day`` of ``table`` with ``rows``; other days are untouched.
 
     A static partition spec is used, so only that directory is rewritten; with no rows the
-    partition ends up empty.  The rows are checkpointed first, so they may be derived from
+    partition ends up empty, and a day that the table lacks is not added.  The rows are checkpointed first, so they may be derived from
     the partition they replace.
     """
     ensure_checkpoint_dir(spark)
     staged = rows.select("user_id", "gender", "age", "duration").checkpoint(eager=True)
+    partition = f"PARTITION (p_date = {catalog.sql_text(day)})"
+    if staged.isEmpty() and spark.sql(f"SHOW PARTITIONS {catalog.quote(table)} {partition}").isEmpty():
+        return spark.table(table).select(*USAGE_COLUMNS)
     view = new_name("_partition_rows")
     staged.createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {catalog.quote(table)} PARTITION (p_date = {catalog.sql_text(day)}) "
+            f"INSERT OVERWRITE TABLE {catalog.quote(table)} {partition} "
             f"SELECT user_id, gender, age, duration FROM {view}"
         )
     finally:

@@ -60,6 +60,15 @@ def test_subscription_model_beats_majority(spark, sf001):
     assert stats.acc >= stats.majority
 
 
+def test_scoring_keeps_unknown_answers(spark, sf001):
+    customers = b.read_table(spark, sf001, "bank_customers")
+    model = b.train_subscription_model(customers)
+    # made-up answers: none, and one that the model has not seen
+    for answer in (None, "later"):
+        scored = b.score_customers(model, customers.withColumn("y", F.lit(answer).cast("string")))
+        assert [r.y for r in scored.select("y").distinct().collect()] == [answer]
+
+
 def test_text_to_map(spark):
     rows = [(1, "a:1, b : 2"), (2, "x:1,x:2,:9,novalue"), (3, None), (4, "url:http://h:80")]
     df = spark.createDataFrame(rows, "id int, kv_text string")

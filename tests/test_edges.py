@@ -38,6 +38,8 @@ def test_empty_overwrite_empties_only_that_day(spark):
     none = spark.table(table).filter(F.lit(False))
     after = u.overwrite_partition(spark, table, none, "20260102")
     assert [(r.user_id, r.p_date) for r in after.collect()] == [("1", "20260101")]
+    u.overwrite_partition(spark, table, none, "20260103")
+    assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["p_date=20260101", "p_date=20260102"]
     reloaded = u.load_usage_partitions(spark, spark.createDataFrame(rows[1:], u.RAW_USAGE_SCHEMA), table)
     assert sorted((r.user_id, r.p_date) for r in reloaded.collect()) == [("1", "20260101"), ("1", "20260102"),
                                                                          ("2", "20260102")]
