@@ -53,8 +53,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures = captures.drop("source_id", "resolved")
     found = _latest_full(captures)
     sources = captures.where("status = 200").select(F.col("record_id").alias("source_id"), F.struct("headers", "content").alias("_source"))
-    sourced = found.join(sources, "source_id")
-    joined = captures.join(sourced, "record_id", "left")
+    # Only revisits are joined, so each response's content is shuffled once at most.
+    revisits = captures.where("status = 304").join(found, "record_id", "left")
+    joined = revisits.where("source_id is not null").join(sources, "source_id")
+    for others in (revisits.where("source_id is null"), captures.where("not status <=> 304")):
+        joined = joined.unionByName(others, allowMissingColumns=True)
     none = F.create_map().cast("map<string,string>")
     own, other = F.coalesce("headers", none), F.coalesce("_source.headers", none)
     taken = F.coalesce(F.col("source_id").isNotNull() & _agree(own, other), F.lit(False))
@@ -62,4 +65,4 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     merged = F.map_concat(F.map_filter(other, lambda name, _: ~F.array_contains(F.map_keys(renewed), name)), renewed)
     return joined.withColumns(
         {"resolved": taken, "headers": F.when(taken, merged).otherwise(F.col("headers")), "content": F.when(taken, F.col("_source.content")).otherwise(F.col("content")), "source_id": F.when(taken, F.col("source_id"))}
-    ).drop("_source")
+    ).select(*captures.columns, "source_id", "resolved")
