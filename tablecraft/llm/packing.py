@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from tablecraft.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 700_000
+KNOWN_WORDS = 1_500_000
+LOT = 500
+SHARD_BYTES = 4 << 20
 K1, B = 1.2, 0.75
 
 PIECE = "shard int, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -32,34 +35,68 @@ PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 class WordTokenizer:
-    """A tokenizer that never joins words across blanks, with the ids of words seen before kept at hand."""
+    """A tokenizer that works word by word, with the ids of words seen before kept at hand.
+
+    It has to ignore case, to mark the last token of each run of letters, and never to join a blank, or
+    a letter or digit and an ASCII mark after it, in one token.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[k for token, k in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Known words in order of their fingerprints, and where the ids of each lie in ``pool``."""
+        self.keys = np.zeros(0, np.uint64)
+        self.begins, self.sizes = np.zeros((2, 0), np.int64)
+        self.pool = np.zeros(0, np.uint32)
+
+    def _words(self, texts: pa.Array) -> Words:
+        words = Words.of(texts, lower=True, cut_marks=True)
+        data = words.data.tobytes()
+        # special tokens are found as they are written, marks and case included
+        return Words.of(texts) if any(token in data for token in self.special) else words
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add words; runs of letters are joined to be tokenised together, as each ends with a final token."""
+        letters = np.array([word.lower().isalpha() for word in words], bool)
+        joined, single = np.flatnonzero(letters), np.flatnonzero(~letters)
+        lots = [" ".join(words[k] for k in joined[i : i + LOT]) for i in range(0, len(joined), LOT)]
+        ids = [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(lots, add_special_tokens=False)]
+        sizes = np.diff(np.flatnonzero(self.final[np.concatenate([np.zeros(0, np.uint32), *ids])]), prepend=-1)
+        if len(sizes) != len(joined):
+            joined, single, ids, sizes = joined[:0], np.arange(len(words)), [], sizes[:0]
+        alone = [found.ids for found in self.tokenizer.encode_batch_fast([words[k] for k in single], add_special_tokens=False)]
+        sizes = np.append(sizes, [len(found) for found in alone]).astype(np.int64)
+        order = np.argsort(np.append(joined, single))
+        begins = len(self.pool) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.begins = np.insert(self.begins, at, begins[order])
+        self.sizes = np.insert(self.sizes, at, sizes[order])
+        self.pool = np.concatenate([self.pool, *ids, np.fromiter(chain.from_iterable(alone), np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``END_ID``, and where each text's begin."""
-        words = Words.of(texts)
+        words = self._words(texts)
         unique, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = unique.tolist()
-        if len(self.known) + len(keys) > CACHED_WORDS:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
+        if len(self.keys) + len(unique) > KNOWN_WORDS:
+            self.forget()
+        new = ~np.isin(unique, self.keys, assume_unique=True)
         data = words.data.tobytes()
-        strings = [data[words.starts[at[k]] : words.ends[at[k]]].decode("utf-8", "replace") for k in new]
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            self.known[keys[k]] = np.array(found.ids, "<u4").tobytes()
-        blobs = [self.known[key] for key in keys]
-        pool = np.frombuffer(b"".join(blobs), "<u4")
-        sizes = np.array([len(x) for x in blobs], np.int64) // 4
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes[inverse]
+        spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())
+        self._learn(unique[new], [data[a:b].decode() for a, b in spans])
+        place = np.searchsorted(self.keys, unique)[inverse]
+        begins, counts = self.begins[place], self.sizes[place]
         ends = np.cumsum(counts)
-        ids = pool[np.arange(counts.sum()) - np.repeat(ends - counts, counts) + np.repeat(begins[inverse], counts)]
+        ids = self.pool[np.arange(counts.sum()) + np.repeat(begins - ends + counts, counts)]
         last = np.append(0, ends)[words.first[1:]]
         return np.insert(ids, last, END_ID), np.append(0, last + np.arange(1, len(last) + 1))
 
@@ -161,12 +198,12 @@ def _pack(table: pa.Table, with_ids: bool) -> pa.Table:
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     """Pieces of all texts and their places in sequences of at most ``SEQUENCE_TOKENS`` tokens.
 
-    ``tokenizer`` is the path of a tokenizer file, present on every worker, whose tokens never span a
-    blank.  Every row of ``docs`` (``doc_id``, ``text``) ends with ``END_ID``, so null and empty texts
+    ``tokenizer`` is the path of a tokenizer file, present on every worker, that works word by word as
+    :class:`WordTokenizer` asks.  Every row of ``docs`` (``doc_id``, ``text``) ends with ``END_ID``, so null and empty texts
     have one token.  ``start`` counts the document's ids before a piece and ``offset`` the sequence's.
     Repeated rows are packed as often as they come; other columns are not read.
     """
-    shards = count_parts(docs)
+    shards = count_parts(docs, part_bytes=SHARD_BYTES)
     placed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = placed.mapInArrow(lambda batches: _pieces(batches, tokenizer, with_ids), PIECE)
     return pieces.groupBy("shard").applyInArrow(lambda table: _pack(table, with_ids), PACKED + ", ids array<int>" * with_ids)

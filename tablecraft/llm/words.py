@@ -25,6 +25,10 @@ BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 NON_ALPHANUMERIC = np.ones(256, bool)
 NON_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
+#: ASCII digits and letters, and the ASCII marks that can follow them in a word.
+ALPHANUMERIC = ~NON_ALPHANUMERIC & (np.arange(256) < 0x80)
+MARKS = NON_ALPHANUMERIC & (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -105,17 +109,20 @@ class Words:
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: np.ndarray = BLANKS, lower: bool = False) -> Words:
+    def of(cls, texts: pa.Array, separators: np.ndarray = BLANKS, lower: bool = False, cut_marks: bool = False) -> Words:
+        """Words between ``separators``; ``cut_marks`` also cuts them before each mark that follows a letter or digit."""
         data, offsets = text_bytes(texts)
         if lower:
             data = _LOWER[data]
         inside = ~separators[data]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[offsets] = True
+        if cut_marks:
+            cuts[1:-1] |= ALPHANUMERIC[data[:-1]] & MARKS[data[1:]]
+        edge = cuts.copy()
         edge[1:-1] |= ~inside[:-1]
         starts = np.flatnonzero(inside & edge[:-1])
-        edge = np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
+        edge = cuts
         edge[1:-1] |= ~inside[1:]
         ends = np.flatnonzero(inside & edge[1:]) + 1
         return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets), span_hashes(LETTERS[data], starts, ends))

@@ -40,7 +40,8 @@ def check(pieces, texts):
 
 def test_small_texts(spark):
     """Texts are made up for the test."""
-    texts = {1: None, 2: "", 3: "\x1c a\x85b\xa0c ́x don't <|endoftext|> É é ΑΣ ΣΑ", 4: "word " * 9000, 5: "a $$$ 12 \x0b\U0001f600", 6: "Ünïcode " * 300}
+    texts = {1: None, 2: "", 3: "\x1c a\x85b\xa0c ́x don't <|endoftext|> É é ΑΣ ΣΑ", 4: "word " * 9000, 5: "a $$$ 12 \x0b\U0001f600", 6: "Ünïcode " * 300,
+             7: "«,a» É, İstanbul x̸= ≠ 12,3 I'LL we're,'s 's's e_mail@x.Y ſ K ﬁ 한글 ǅ", 8: "A<|EndOfText|>,b <|x"}
     docs = spark.createDataFrame([(i, text, "x") for i, text in texts.items()], "doc_id long, text string, ids string")
     pieces = pack_documents(docs, default_tokenizer()).collect()
     sizes = check(pieces, texts)
