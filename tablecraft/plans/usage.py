@@ -74,7 +74,8 @@ def load_usage_partitions(spark: SparkSession, raw: DataFrame, table: str) -> Da
     create_usage_table(spark, table)
 
     def load_days() -> None:
-        usage_rows(raw).select(*USAGE_COLUMNS).write.insertInto(table, overwrite=True)
+        # a day's rows meet before the write, so files do not multiply by tasks; large days still split
+        usage_rows(raw).select(*USAGE_COLUMNS).hint("rebalance", "p_date").write.insertInto(table, overwrite=True)
 
     def report_rejects() -> None:
         catalog.save_table(rejected_usage_rows(raw), f"{table}_rejects")

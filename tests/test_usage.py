@@ -63,3 +63,13 @@ def test_partition_pruning(spark, sf001):
     u.load_usage_partitions(spark, u.read_table(spark, sf001, "game_usage_raw"), table)
     plan = u.partition_union_distinct(spark, table, "20260102", "20260209")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(p_date" in plan
+
+
+def test_usage_load_writes_few_files(spark, sf001):
+    from tablecraft.sources import catalog
+
+    database, _ = catalog.scratch_database(spark, "files")
+    raw = u.read_table(spark, sf001, "game_usage_raw").repartition(16)
+    stored = u.load_usage_partitions(spark, raw, f"{database}.game_user")
+    days = stored.select("p_date").distinct().count()
+    assert len(stored.inputFiles()) <= 1.2 * days

@@ -65,6 +65,15 @@ def test_expand_counts_chunks(spark):
     assert got == ["a"] * 7 + ["c"]
 
 
+def test_expand_counts_spreads_hot_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tablecraft.operators.reshape import expand_counts
+    df = spark.createDataFrame([("hot", 200_000)] + [(str(k), 1) for k in range(1000)], "k string, n bigint").coalesce(1)
+    sizes = [r["count"] for r in expand_counts(df, "n").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 201_000 and max(sizes) <= 2 * sum(sizes) / 8
+
+
 def test_visit_sessions_edges(spark):
     # made-up visits: a gap of exactly 7 days stays in the session, 8 days starts a new one
     rows = [("u", "a", "2022/01/01"), ("u", "b", "2022/01/01"), ("u", "a", "2022/01/08"),
