@@ -29,6 +29,7 @@ from tablecraft.sources.tables import read_table
 
 COORDINATES = 52
 MINIMA = 5
+SLICE_BYTES = 512 << 10
 SIGNATURE = "doc_id long, n_shingles long, set_id long, set_check long, coordinates array<long>"
 RESULTS = ("n_shingles", "component_id", "kept")
 
@@ -56,7 +57,7 @@ def _shingles(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray
 def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     seeds = mix(np.arange(1, 2 * COORDINATES * MINIMA + 1, dtype=np.uint64))
     for batch in batches:
-        for rows in slices(batch):
+        for rows in slices(batch, limit=SLICE_BYTES):
             found, first = _shingles(rows, length)
             counts = np.diff(first)
             full = np.flatnonzero(counts)
@@ -83,7 +84,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
 
 def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch):
+        for rows in slices(batch, limit=SLICE_BYTES):
             found, first = _shingles(rows, length)
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([rows["doc_id"], sets], ["doc_id", "shingles"])
