@@ -1,13 +1,15 @@
 """Pack tokenised texts into training sequences of related texts.
 
-Texts are tokenised whole and cut into full sequences; the rest of each text is packed.  Each
-shard of the corpus keeps a BM25 inverted index of its rests.  A seed text retrieves the unused
-texts most like it, which fill its sequence; the last one is cut to fit, and what is left of it
-is the next seed.  So only the last sequence of a shard can need padding.
+Texts are tokenised whole and cut into full sequences; the rest of each text is packed.  Rests with
+common passages go to one shard, at any size of the corpus, and there again to one lot, which has a
+BM25 inverted index.  A seed text retrieves the unused texts most like it, which fill its sequence;
+the last one is cut to fit, and what is left of it is the next seed.  So only the last sequence of a
+shard can need padding.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,15 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.blocks import count_parts
-from tablecraft.llm.words import Words, slices
+from tablecraft.llm.neighbourhoods import PartTree, content_keys
+from tablecraft.llm.words import Words, mix, slices
 from tablecraft.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 KNOWN_WORDS = 1_500_000
 LOT = 500
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
+INDEX_TOKENS = 1 << 20
+#: Texts that the division into shards is learnt from: so many for each shard, and at least so many in all.
+SHARD_SAMPLE, LEAST_SAMPLE = 16, 2000
 K1, B = 1.2, 0.75
 
 PIECE = "shard int, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -110,19 +115,36 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], path: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
+def _numbers(docs: pa.Array) -> np.ndarray:
+    return docs.fill_null(-1).to_numpy(zero_copy_only=False)
+
+
+def _rests(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """The ids of each text that follow its last full sequence."""
+    for batch in batches:
+        for rows in slices(batch):
+            ids, first = _tokenizer(path).encode(rows["text"])
+            rests = [ids[b - (b - a) % SEQUENCE_TOKENS : b].astype("<u4").tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(rests, pa.binary())], ["doc_id", "ids"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], path: str, tree: PartTree, with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Full sequences, with ids only on request, and the rest of each text with its ids."""
     names = ["shard", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
     kinds = [pa.int32(), *[pa.int64()] * 5, pa.binary()]
     for batch in batches:
         for rows in slices(batch):
             ids, first = _tokenizer(path).encode(rows["text"])
+            docs, ends = _numbers(rows["doc_id"]), first[1:]
+            rests = [ids[a:b] for a, b in zip((ends - np.diff(first) % SEQUENCE_TOKENS).tolist(), ends.tolist())]
+            near = tree.find(rests, content_keys(rests, docs))
+            anywhere = mix(docs.astype(np.uint64)) % np.uint64(tree.parts)
             out: list[tuple] = []
-            for doc, shard, a, b in zip(rows["doc_id"].to_pylist(), rows["shard"].to_pylist(), first[:-1].tolist(), first[1:].tolist()):
+            for doc, any_shard, shard, a, b in zip(rows["doc_id"].to_pylist(), anywhere.tolist(), near.tolist(), first[:-1].tolist(), ends.tolist()):
                 for start in range(a, b, SEQUENCE_TOKENS):
                     own = ids[start : min(b, start + SEQUENCE_TOKENS)]
                     full = len(own) == SEQUENCE_TOKENS
-                    out.append((shard, doc, start - a, len(own), _crc(own) if full else None, b - a, own.astype("<u4").tobytes() if with_ids or not full else None))
+                    out.append((any_shard if full else shard, doc, start - a, len(own), _crc(own) if full else None, b - a, own.astype("<u4").tobytes() if with_ids or not full else None))
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names)
 
 
@@ -151,19 +173,29 @@ class Retriever:
         return left[np.argsort(-scores[left], kind="stable")]
 
 
+def _lots(rests: list[dict]) -> Iterator[tuple[list[dict], list[np.ndarray]]]:
+    """Divide a shard's rests by content into lots small enough for one index."""
+    texts = [np.frombuffer(r["ids"], "<u4") for r in rests]
+    keys = content_keys(texts, np.arange(len(texts)))
+    step = math.ceil(len(texts) / LEAST_SAMPLE) or 1
+    tree = PartTree(texts[::step], keys[::step], math.ceil(sum(map(len, texts)) / INDEX_TOKENS) or 1)
+    lots = tree.find(texts, keys)
+    for lot in np.unique(lots):
+        own = np.flatnonzero(lots == lot).tolist()
+        yield [rests[k] for k in own], [texts[k] for k in own]
+
+
 def _pack(table: pa.Table, with_ids: bool) -> pa.Table:
     """Give every piece of a shard its place: full ones alone, the others beside their neighbours."""
     rows = sorted(table.to_pylist(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["start"], r["length"]))
     base = (rows[0]["shard"] if rows else 0) << 32
     full = [r for r in rows if r["length"] == SEQUENCE_TOKENS]
     out = [r | {"sequence_id": base + k, "offset": 0} for k, r in enumerate(full)]
-    rests = [r for r in rows if r["length"] < SEQUENCE_TOKENS]
     sequence, used = base + len(full), 0
-    if rests:
-        texts = [np.frombuffer(r["ids"], "<u4") for r in rests]
+    for rests, texts in _lots([r for r in rows if r["length"] < SEQUENCE_TOKENS]):
         index = Retriever(texts)
         seed, cut = 0, 0
-        while True:
+        while seed >= 0:
             index.unused[seed] = False
             queue = iter([])
             now, at = seed, cut
@@ -178,16 +210,13 @@ def _pack(table: pa.Table, with_ids: bool) -> pa.Table:
                 if at + take < len(texts[now]):
                     seed, cut = now, at + take
                 if used == SEQUENCE_TOKENS:
+                    sequence, used = sequence + 1, 0
                     break
                 if not asked:
                     queue, asked = iter(index.neighbours(texts[now]).tolist()), True
                 now, at = next(queue, -1), 0
-            sequence, used = sequence + 1, 0
-            if seed < 0:
-                left = np.flatnonzero(index.unused)
-                if not len(left):
-                    break
-                seed, cut = int(left[0]), 0
+            if seed < 0 and index.unused.any():
+                seed, cut = int(np.argmax(index.unused)), 0
     names = [x.split()[0] for x in PACKED.split(", ")]
     columns = {name: pa.array([r[name] for r in out], pa.int64()) for name in names}
     if with_ids:
@@ -195,6 +224,19 @@ def _pack(table: pa.Table, with_ids: bool) -> pa.Table:
     return pa.table(columns)
 
 
+def _learn_shards(docs: DataFrame, tokenizer: str) -> PartTree:
+    """How to divide the rests of ``docs`` into shards, learnt from a sample of them."""
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    shards = max(1, math.ceil((size or 0) / SHARD_BYTES))
+    if shards == 1:
+        return PartTree([], np.zeros(0), 1)
+    share = max(LEAST_SAMPLE, SHARD_SAMPLE * shards) / rows
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = some.mapInArrow(lambda batches: _rests(batches, tokenizer), "doc_id long, ids binary").toArrow().sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    texts = [np.frombuffer(x, "<u4") for x in found["ids"].to_pylist()]
+    return PartTree(texts, content_keys(texts, _numbers(found["doc_id"].combine_chunks())), shards)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     """Pieces of all texts and their places in sequences of at most ``SEQUENCE_TOKENS`` tokens.
 
@@ -203,9 +245,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     have one token.  ``start`` counts the document's ids before a piece and ``offset`` the sequence's.
     Repeated rows are packed as often as they come; other columns are not read.
     """
-    shards = count_parts(docs, part_bytes=SHARD_BYTES)
-    placed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = placed.mapInArrow(lambda batches: _pieces(batches, tokenizer, with_ids), PIECE)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    tree = _learn_shards(docs, tokenizer)
+    pieces = docs.mapInArrow(lambda batches: _pieces(batches, tokenizer, tree, with_ids), PIECE)
     return pieces.groupBy("shard").applyInArrow(lambda table: _pack(table, with_ids), PACKED + ", ids array<int>" * with_ids)
 
 

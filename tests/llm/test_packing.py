@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from tablecraft.llm.neighbourhoods import PartTree, content_keys
 from tablecraft.llm.packing import Retriever, default_tokenizer, pack_documents, run_document_packing
 
 
@@ -58,6 +59,30 @@ def test_retrieval_prefers_shared_rare_terms():
     assert index.neighbours(texts[0])[0] == 2
 
 
+def test_alike_texts_meet_in_a_large_corpus(spark):
+    """Texts are made up for the test: pairs that share most of their words, under unrelated ids."""
+    rng = np.random.default_rng(7)
+    words = np.array(["".join(rng.choice(list("abcdefghijklmnoprstu"), 6)) for _ in range(20_000)])
+    rows = []
+    for k in range(7_000):
+        chosen = rng.choice(words, 250)
+        rows.append((k, " ".join(chosen)))
+        chosen[rng.choice(250, 12, replace=False)] = rng.choice(words, 12)
+        rows.append((1_000_000 + k, " ".join(chosen)))
+    places = defaultdict(set)
+    for r in pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), default_tokenizer(), with_ids=False).collect():
+        places[r.doc_id].add(r.sequence_id)
+    together = np.mean([not places[k].isdisjoint(places[1_000_000 + k]) for k in range(7_000)])
+    assert together > 0.6, together
+
+
+def test_copies_are_dealt_out():
+    texts = [np.arange(50)] * 900 + [np.arange(k, k + 50) for k in range(100)]
+    keys = content_keys(texts, np.arange(1000))
+    sizes = np.bincount(PartTree(texts, keys, 8).find(texts, keys), minlength=8)
+    assert sizes.min() > 60 and sizes.max() < 250
+
+
 def test_whole_table(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     sizes = check(run_document_packing(spark, sf001).collect(), texts)
