@@ -45,6 +45,33 @@ def address(url: Column) -> Column:
     return F.xxhash64(F.regexp_replace(host, "^(www|m|amp)\\.", ""), F.regexp_replace(path, "(/index)?(\\.html?)?/*$", ""), kept)
 
 
+def _without_dots(path: Column) -> Column:
+    """Drop ``.`` parts of a path, and ``..`` parts together with the part before them."""
+    parts = F.split(F.substring(path, 2, 1 << 30), "/")
+    last = F.element_at(parts, -1)
+    step = lambda kept, part: F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.concat(F.lit("/"), F.array_join(F.when(last.isin(".", ".."), F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/"))
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The whole address of a link on the page ``url``; null if it leads to no page, as ``mailto:`` does, or ``url`` has no ``://``."""
+    scheme, site = F.regexp_extract(url, "^[^:/?#]+:", 0), F.regexp_extract(url, "^[^:/?#]+://[^/?#]*", 0)
+    path = F.regexp_extract(url, "^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "^.*/", 0))
+    own, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "^[^?#]*(.*)$", 1)
+    return (
+        F.when(site == "", F.lit(None))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, _without_dots(own), rest))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, path, target))
+        .when(F.startswith(target, F.lit("#")), url)
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) for each canonical link and immediate refresh in the pages' heads."""
     canonical = F.regexp_extract("html", "(?i)<link\\b[^>]*\\brel=[\"']?canonical\\b[^>]*>", 0)
@@ -53,20 +80,19 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(canonical, "(?i)\\bhref=[\"']?([^\"'\\s>]+)", 1),
         F.regexp_extract(refresh, "(?i)\\burl=[\"']?([^\"'\\s>]+)", 1),
     )).alias("target")).where("target != '' and url is not null")
-    site = F.regexp_extract("url", "^[^:/?#]+://[^/?#]*", 0)
-    whole = F.when(F.startswith("target", F.lit("//")), F.concat(F.lit("https:"), "target")).when(F.startswith("target", F.lit("/")), F.concat(site, "target")).otherwise(F.col("target"))
-    return found.select("url", whole.alias("target")).where("instr(target, '://') > 0")
+    return found.select("url", resolve(F.col("target"), F.col("url")).alias("target")).where("target is not null")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """Each row of ``pages`` (``url``, ``html``) with ``host``, ``path``, ``rule`` and ``verdict``, in place of columns with these names.
 
     A page that a rule fits has that rule's verdict.  Any other page takes over what rules say of its
-    other addresses: allow if one of them is allowed, else block if one is blocked, else
-    allow.  A url that is null or has no ``://`` has no other address and is allowed.  Repeated rows are judged alike.
+    other addresses, be they rows or only targets of links: allow if one of them is allowed, else block if
+    one is blocked, else allow.  A url that is null or has no ``://`` has no other address and is allowed.  Repeated rows are judged alike.
     """
     pages = pages.drop(*RESULTS)
-    links = page_links(pages).select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
+    linked = page_links(pages)
+    links = linked.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
     found = connected_components(links).withColumnRenamed("node", "_address").withColumnRenamed("component", "_group")
 
     host, path = split_url(F.col("url"))
@@ -74,7 +100,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule, verdict = match_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumn("rule", rule).withColumn("_own", verdict).withColumn("_address", F.when(F.col("host") != "", address(F.col("url"))))
     judged = judged.join(found, "_address", "left").withColumn("_group", F.coalesce("_group", "_address"))
-    shared = judged.where("_own is not null").groupBy("_group").agg(F.min("_own").alias("_shared"))
+    _, said = match_rule(*split_url(F.col("target")), rules)
+    targets = linked.select(address(F.col("target")).alias("_address"), said.alias("_own")).where("_own is not null").distinct()
+    targets = targets.join(found, "_address", "left").select(F.coalesce("_group", "_address").alias("_group"), "_own")
+    shared = judged.where("_own is not null").select("_group", "_own").union(targets).groupBy("_group").agg(F.min("_own").alias("_shared"))
     out = judged.join(shared, "_group", "left").withColumn("verdict", F.coalesce("_own", "_shared", F.lit("allow")))
     return out.drop("_group", "_address", "_own", "_shared")
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urljoin
 
-from tablecraft.llm.url_filter import RULES, judge_urls, run_url_filter
+from pyspark.sql import functions as F
+
+from tablecraft.llm.url_filter import RULES, judge_urls, resolve, run_url_filter
 
 
 def plain(url):
@@ -39,6 +42,30 @@ def test_rules_and_aliases(spark):
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_targets_that_are_no_rows(spark):
+    """Pages are made up for the test."""
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        ("https://a.net/1", canonical.format("https://b.com/de/5"), "block"), ("https://www.a.net/1/", None, "block"),
+        ("https://c.net/1", canonical.format("https://b.com/de/6") + refresh.format("https://d.org/x"), "allow"),
+        ("https://e.net/x/1", canonical.format("page2.html"), "block"), ("https://e.net/x/page2", refresh.format("http://b.com/de/7"), "block"),
+        ("https://f.net/1", canonical.format("mailto:b.com/de/"), "allow"), ("https://g.net/1", canonical.format("https://b.net/de/5"), "allow"),
+        ("h", canonical.format("https://i.net/1"), "allow"), ("j", canonical.format("https://b.com/de/8"), "allow"), ("https://i.net/1", None, "allow"),
+    ]
+    pages = spark.createDataFrame([r[:2] for r in rows], "url string, html string")
+    assert {r.url: r.verdict for r in judge_urls(pages).collect()} == {url: verdict for url, _, verdict in rows}
+
+
+def test_relative_targets(spark):
+    """Addresses are made up for the test."""
+    urls = ["https://a.net", "http://a.net/x/y?q=/1#f", "https://a.net/x/"]
+    targets = ["p.html", "./p?a=../b", "../p", "../../..", "/p/./q/../r", "//b.net/p", "?n=2", "p/", "..", "https://b.net/../p", "a/b:c", "/"]
+    rows = [(url, target) for url in urls for target in targets]
+    got = spark.createDataFrame(rows, "url string, target string").select("url", "target", resolve(F.col("target"), F.col("url")).alias("found")).collect()
+    for r in got:
+        assert r.found == (r.target if "://" in r.target else urljoin(r.url, r.target)), r
+
+
 def test_whole_table(spark, sf001):
     urls = dict(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url").collect())
     got = run_url_filter(spark, sf001).collect()
