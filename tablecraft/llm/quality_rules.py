@@ -51,20 +51,19 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_s
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a run of three words that the text has twice or more.
 
-    The runs' fingerprints are sorted with the run's place in their low bits, so equal runs
+    The runs' fingerprints are sorted together with the runs' places, so equal runs
     become neighbours; the places of such neighbours, in order, give the words they cover.
     """
     runs = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)),
     )
-    bits = F.length(F.bin(F.size(words).cast("long")))
-    keys = F.sort_array(F.transform(runs, lambda run, at: F.call_function("shiftleft", run, bits).bitwiseOR(at.cast("long"))))
-    same = lambda a, b: F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
+    keys = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.cast("long").alias("at"))))
+    same = lambda a, b: F.coalesce(a["run"] == b["run"], F.lit(False))
     with_keys = lambda sorted_: F.filter(
         sorted_, lambda key, at: same(key, F.get(sorted_, at + 1)) | same(key, F.get(sorted_, at - 1))
     )
-    place = lambda found: F.sort_array(F.transform(found, lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+    place = lambda found: F.sort_array(F.transform(found, lambda key: key["at"]))
     cover = lambda places: F.aggregate(
         F.transform(places, lambda at, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, k + 1) - at, F.lit(3).cast("long")))),
         F.lit(0).cast("long"),

@@ -37,6 +37,13 @@ def test_measures_equal_plain_python(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_text_has_no_false_repeats(spark):
+    """The text is made up for the test: fingerprints of its last two runs are equal in their low 43 bits."""
+    text = "x " * 1_100_000 + "a29289 b c a6203776 b c"
+    got = judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("n_words", "n_repeat_words").first()
+    assert tuple(got) == (1_100_006, 1_100_000)
+
+
 def test_rules_decide(spark):
     clean = " ".join(f"word{i} of" for i in range(60))
     docs = spark.createDataFrame([(1, clean), (2, clean.replace("of", "***"))], "doc_id long, text string")
