@@ -1,10 +1,10 @@
 """How far the sources of each language differ in their choice of words.
 
-Texts are factored into chunks between white space.  Each document's chunks are counted, each chunk
-that is new to the whole corpus is split into terms once, and the terms are joined back to the
-counts.  The chunk counts are stored in buckets by chunk, so that neither step moves them again.
+Texts are factored into chunks between white space.  Chunks are counted with the documents that hold
+them and dealt out by chunk, so that each chunk of the corpus is split into terms once, where
+its terms join all of its counts.  The terms are then dealt out by term and summed.
 
-A term counts for its language once ``MIN_DOCUMENTS`` documents of that language have it.  With the
+A term counts for its language once three documents of that language have it.  With the
 smoothed share of a term in a source as ``p`` and in what it is compared with as ``q``, both in parts
 of ``SCALE``, the term adds ``floor((p - q)**2 / q)`` to the divergence.  All of it is whole numbers.
 """
@@ -13,60 +13,137 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecraft.llm.blocks import count_parts
 from tablecraft.llm.words import slices
 from tablecraft.session import new_run_dir
-from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table
 
-MIN_DOCUMENTS = 3
 SCALE = 1_000_000_000
 TOP_TERMS = 200
 SLICE_BYTES = 4 << 20
-HELD_ROWS = 1_500_000
-
-#: Runs of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-CHUNKS = "chunk string, lang string, source string, n long, docs long, low long, high long"
-PLACE = ["chunk", "lang", "source"]
-
-
-def _in_documents(rows: pa.RecordBatch) -> pa.Table:
-    """Chunks of each document, counted, then summed by language and source with the smallest and largest document."""
-    found = pc.ascii_split_whitespace(rows["text"])
-    chunks = pc.list_flatten(found).dictionary_encode()
-    counted = pa.table({"row": pc.list_parent_indices(found), "code": chunks.indices}).group_by(["row", "code"]).aggregate([([], "count_all")])
-    columns = {name: rows[name].take(counted["row"]) for name in ("lang", "source", "doc_id")}
-    table = pa.table(columns | {"code": counted["code"], "n": counted["count_all"]})
-    summed = table.group_by(["code", "lang", "source"]).aggregate([("n", "sum"), ("n", "count"), ("doc_id", "min"), ("doc_id", "max")])
-    return pa.table([chunks.dictionary.take(summed["code"]), *summed.columns[1:]], CHUNKS.replace(" string", "").replace(" long", "").split(", "))
-
-
-def _merged(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Rows of one chunk come together, which lets the shuffle compress them well."""
-    table = pa.concat_tables(tables).combine_chunks()
-    summed = table.group_by(PLACE).aggregate([("n", "sum"), ("docs", "sum"), ("low", "min"), ("high", "max")])
-    summed = summed.rename_columns(table.column_names).combine_chunks()
-    order = pc.sort_indices(summed["chunk"].combine_chunks().dictionary_encode().indices)
-    yield from summed.take(order).to_batches(max_chunksize=50_000)
-
-
-def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.Table] = []
-    for batch in batches:
-        for rows in slices(batch, limit=SLICE_BYTES):
-            held.append(_in_documents(rows))
-            if sum(map(len, held)) >= HELD_ROWS:
-                yield from _merged(held)
-                held = []
+PART_BYTES = 24 << 20
+HELD_ROWS = 1_000_000
+
+#: Everything but ASCII letters and characters beyond ASCII separates terms.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+
+COUNTS = "text string, lang string, source string, n long, many boolean, low long, high long"
+NAMES = [column.split()[0] for column in COUNTS.split(", ")]
+
+
+def _codes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, int]:
+    """A number for each value, and how many there are."""
+    encoded = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    encoded = encoded.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary) + 1
+
+
+def _summed(table: pa.Table, by_source: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows in order of text, language and source, where each group begins, and its ``n``, ``many``, ``low`` and ``high``.
+
+    Up to two documents are named by ``low`` and ``high``; ``many`` says that there are more.  So a third
+    one shows as a value between the smallest and the largest, and no document is counted twice.
+    """
+    key = np.zeros(len(table), np.int64)
+    for name in NAMES[: 3 if by_source else 2]:
+        codes, size = _codes(table[name])
+        key = key * size + codes
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))[: len(key)]
+    n, many, low, high = (table[name].to_numpy()[order] for name in NAMES[3:])
+    known = ~many
+    least = np.minimum.reduceat(np.where(known, low, np.iinfo(np.int64).max), heads)
+    most = np.maximum.reduceat(np.where(known, high, np.iinfo(np.int64).min), heads)
+    group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(key))))
+    between = lambda x: (x > least[group]) & (x < most[group])
+    many = np.logical_or.reduceat(many | between(low) | between(high), heads)
+    return order, heads, np.add.reduceat(n, heads), many, np.where(many, 0, least), np.where(many, 0, most)
+
+
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    """One row for each text, language and source.  Rows of one text lie together, which lets the shuffle compress them well."""
+    table = pa.concat_tables(tables)
+    if not len(table):
+        return table
+    order, heads, *sums = _summed(table)
+    return pa.table([*(table[name].take(pa.array(order[heads])) for name in NAMES[:3]), *map(pa.array, sums)], NAMES)
+
+
+def _held(tables: Iterator[pa.Table], all_of_them: bool) -> Iterator[pa.Table]:
+    """Merge tables as they come.  Rows whose equals may still come are kept until the end if ``all_of_them`` have to meet."""
+    held, rows, limit = [], 0, HELD_ROWS
+    for table in tables:
+        held.append(table)
+        rows += len(table)
+        if rows >= limit:
+            held = [_merged(held)]
+            rows = len(held[0])
+            if all_of_them:
+                limit = max(HELD_ROWS, 2 * rows)
+            elif 2 * rows > HELD_ROWS:
+                yield held.pop()
+                rows = 0
     if held:
-        yield from _merged(held)
+        yield _merged(held)
+
+
+def _sent(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    for table in tables:
+        yield from table.combine_chunks().to_batches(max_chunksize=50_000)
+
+
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of whole documents with their counts by language and source."""
+
+    def counted() -> Iterator[pa.Table]:
+        for batch in batches:
+            for rows in slices(batch, limit=SLICE_BYTES):
+                found = pc.ascii_split_whitespace(rows["text"])
+                of, chunks = pc.list_parent_indices(found), pc.list_flatten(found)
+                docs, n = rows["doc_id"].take(of), np.ones(len(chunks), np.int64)
+                yield _merged([pa.table([chunks, rows["lang"].take(of), rows["source"].take(of), n, n == 0, docs, docs], NAMES)])
+
+    yield from _sent(_held(counted(), all_of_them=False))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.Table.from_batches([batch]) for batch in batches)
+
+
+def _split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each distinct chunk into terms once and join them to all counts of the chunk."""
+    for table in _held(_read(batches), all_of_them=True):
+        chunks = table["text"].combine_chunks().dictionary_encode()
+        terms = pc.split_pattern(pc.replace_substring_regex(pc.ascii_lower(chunks.dictionary), BETWEEN_TERMS, " "), " ")
+        first, codes = terms.offsets.to_numpy().astype(np.int64), chunks.indices.to_numpy()
+        times = np.diff(first)[codes]
+        row = np.repeat(np.arange(len(table)), times)
+        term = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + first[codes][row]
+        joined = table.take(pa.array(row)).set_column(0, "text", terms.values.take(pa.array(term)))
+        yield from _sent(iter([_merged([joined.filter(pc.not_equal(joined["text"], ""))])]))
+
+
+def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of terms that enough documents of a language have, with ``lang_n``, the term's count in the language.
+
+    ``terms`` is 1 in one row of each term and language, so that it sums to the number of terms.
+    """
+    for table in _held(_read(batches), all_of_them=True):
+        if len(table):
+            order, heads, n, many, _, _ = _summed(table, by_source=False)
+            sizes = np.diff(np.append(heads, len(order)))
+            first = np.zeros(len(order), np.int64)
+            first[heads] = 1
+            kept = table.take(pa.array(order)).select(["lang", "source", "text", "n"]).rename_columns(["lang", "source", "term", "n"])
+            kept = kept.append_column("lang_n", pa.array(np.repeat(n, sizes))).append_column("terms", pa.array(first))
+            yield from _sent(iter([kept.filter(pa.array(np.repeat(many, sizes)))]))
 
 
 def _share(count: Column | int, total: str, kept: str) -> Column:
@@ -80,27 +157,11 @@ def _gap(p: str, q: str) -> Column:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n``: occurrences of each term that enough documents of its language have."""
-    spark = docs.sparkSession
-    database, _ = catalog.scratch_database(spark, "chunks")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = docs.mapInArrow(_chunk_counts, CHUNKS).repartition(partitions, "chunk").groupBy(*PLACE)
-    counted = counted.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high"))
-    counted.write.bucketBy(partitions, "chunk").sortBy("chunk").saveAsTable(f"{database}.chunks")
-    chunks = spark.table(f"{database}.chunks")
-
-    found = F.regexp_extract_all(F.translate("chunk", CAPITALS, SMALL), F.lit(TERM), 0)
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-    counts = chunks.join(terms, "chunk").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-
-    # a chunk of one or two documents names them all; one of more settles the matter for its terms
-    spread = chunks.groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high"))
-    many = F.col("docs") >= MIN_DOCUMENTS
-    witnesses = F.when(many, F.array(F.lit(None).cast("long"))).otherwise(F.array_distinct(F.array("low", "high")))
-    seen = spread.join(terms, "chunk").select("lang", "term", F.explode(witnesses).alias("doc")).distinct()
-    enough = (F.count("*") >= MIN_DOCUMENTS) | (F.count("doc") < F.count("*"))
-    kept = seen.groupBy("lang", "term").agg(enough.alias("kept")).where("kept").select("lang", "term")
-    return counts.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
+    """``lang, source, term, n, lang_n, terms``: counts of each term that enough documents of its language have."""
+    parts = count_parts(docs, part_bytes=PART_BYTES)
+    chunks = docs.mapInArrow(_count_chunks, COUNTS).repartition(parts, "text")
+    terms = chunks.mapInArrow(_split_chunks, COUNTS).repartition(parts, "lang", "text")
+    return terms.mapInArrow(_keep_terms, "lang string, source string, term string, n long, lang_n long, terms long")
 
 
 def audit_sources(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
@@ -125,16 +186,15 @@ def audit_sources(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     count_terms(docs).write.parquet(f"{folder}/terms")
     counts = spark.read.parquet(f"{folder}/terms")
 
-    overall = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = overall.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = counts.groupBy("lang").agg(F.sum("terms").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     # no term, no share: the divisor only has to differ from zero
     absent = F.when(F.col("terms") > 0, _share(0, "total", "terms")).otherwise(1)
     groups.withColumn("absent", absent).write.parquet(f"{folder}/sources")
     groups = spark.read.parquet(f"{folder}/sources")
-    shares = counts.join(groups, ["lang", "source"]).select("lang", "source", "term", _share(F.col("n"), "total", "terms").alias("p"), "absent", "terms", "lang_total")
-    return _pairs(shares, groups).union(_preferred(shares, overall, top))
+    shares = counts.drop("terms").join(groups, ["lang", "source"]).withColumn("p", _share(F.col("n"), "total", "terms"))
+    return _pairs(shares, groups).union(_preferred(shares, top))
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -149,9 +209,7 @@ def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
     for end, p, q in (("a", "p", "absent_b"), ("b", "absent_a", "p")):
         rows = both.join(alike.withColumnRenamed("source", f"source_{end}"), ["lang", f"source_{end}"])
         only.append(rows.select("lang", "source_a", "source_b", (F.col("n") * (_gap(p, q) - _gap("absent_a", "absent_b"))).alias("value")))
-    names = ["source", "p", "absent"]
-    met = side(shares.withColumnRenamed("lang", "of").select(F.col("of").alias("lang"), "term", *names), "a", [*names, "term"]).withColumnRenamed("term_a", "term")
-    with_other = side(shares, "b", [*names, "term"]).withColumnRenamed("term_b", "term")
+    met, with_other = (side(shares, end, ["source", "p", "absent", "term"]).withColumnRenamed(f"term_{end}", "term") for end in "ab")
     change = _gap("p_a", "p_b") - _gap("p_a", "absent_b") - _gap("absent_a", "p_b") + _gap("absent_a", "absent_b")
     common = met.join(with_other, ["lang", "term"]).where("source_a != source_b").select("lang", "source_a", "source_b", change.alias("value"))
     parts = [x.groupBy("lang", "source_a", "source_b").agg(F.sum("value").alias("value")) for x in (none, *only, common)]
@@ -160,10 +218,11 @@ def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
     return summed.select("lang", F.col("source_a").alias("source"), F.lit("pair").alias("part"), F.col("source_b").alias("item"), "value", rank.alias("rank"))
 
 
-def _preferred(shares: DataFrame, overall: DataFrame, top: int) -> DataFrame:
-    against = shares.join(overall, ["lang", "term"]).withColumn("q", _share(F.col("lang_n"), "lang_total", "terms"))
+def _preferred(shares: DataFrame, top: int) -> DataFrame:
+    """The terms that a source uses more than its language, those that add most first."""
+    against = shares.withColumn("q", _share(F.col("lang_n"), "lang_total", "terms")).where("p > q").withColumn("value", _gap("p", "q"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "term"))
-    ranked = against.where("p > q").withColumn("value", _gap("p", "q")).withColumn("rank", rank).where(F.col("rank") <= top)
+    ranked = against.select("lang", "source", "term", "value").withColumn("rank", rank).where(F.col("rank") <= top)
     return ranked.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
 
 

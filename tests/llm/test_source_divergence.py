@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from tablecraft.llm import source_divergence as s
 
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 COLUMNS = ["lang", "source", "part", "item", "value", "rank"]
 
 
@@ -13,7 +14,7 @@ def plain(rows, top=200):
     for doc, text, lang, source in rows:
         lang, source = lang or "", source or ""
         groups.add((lang, source))
-        terms = re.findall(s.TERM, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        terms = re.findall(TERM, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         texts[lang, source].update(terms)
         for term in terms:
             seen[lang, term].add(doc)
