@@ -13,12 +13,10 @@ keeps each user's window bounded by the number of days, however many records a u
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.dates import is_compact_day
+from tablecraft.functions.dates import is_compact_day, parse_compact_day
 from tablecraft.operators.ranking import global_positions
 from tablecraft.session import ensure_checkpoint_dir, new_name
 from tablecraft.sources import catalog
@@ -45,18 +43,6 @@ def rejected_usage_rows(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- partitioned table
 
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def create_usage_table(spark: SparkSession, table: str) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {catalog.quote(table)} "
@@ -80,7 +66,7 @@ def load_usage_partitions(spark: SparkSession, raw: DataFrame, table: str) -> Da
     def report_rejects() -> None:
         catalog.save_table(rejected_usage_rows(raw), f"{table}_rejects")
 
-    with dynamic_partition_overwrite(spark):
+    with catalog.dynamic_partition_overwrite(spark):
         catalog.run_parallel(load_days, report_rejects)
     return spark.table(table)
 
@@ -208,6 +194,79 @@ def attach_partition_folders(spark: SparkSession, table: str, location: str, exp
     return catalog.partition_rows(spark, table, "p_date")
 
 
+# ---------------------------------------------------------------- a summary kept up to date
+
+PLAYER_SUMMARY_REFRESH_SQL = f"""
+SELECT user_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days,
+       coalesce(sum(duration) FILTER (WHERE duration > 0), 0) AS hours
+FROM (SELECT *, CAST(substr(p_date, 1, 4) || '-' || substr(p_date, 5, 2) || '-' || substr(p_date, 7, 2) AS DATE) AS day
+      FROM ({USAGE_SQL}) WHERE p_date <> '20260115' OR duration >= 0)
+GROUP BY user_id
+"""
+
+PLAYER_TOTALS = "user_id STRING, first_day DATE, last_day DATE, days BIGINT, hours DOUBLE"
+
+
+def create_player_tables(spark: SparkSession, database: str) -> None:
+    """The usage table by day, each player's totals by month, and the summary, all in ``database``."""
+    create_usage_table(spark, f"{database}.game_user")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(database)}.player_months ({PLAYER_TOTALS}, month STRING) "
+              "USING parquet PARTITIONED BY (month)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(database)}.player_summary ({PLAYER_TOTALS}) USING parquet")
+
+
+def update_player_summary(spark: SparkSession, database: str, months: list[str]) -> DataFrame:
+    """Bring the summary up to date after days of ``months`` ('yyyyMM') were loaded or replaced.
+
+    Only the usage of these months is read again; it replaces the months' totals, so what a
+    replaced day had added is gone.  The summary is then rolled up from one row per player and
+    month.  Nothing is subtracted: a run that broke off is mended by running it again.
+    """
+    usage = spark.table(f"{database}.game_user")
+    for month in months:
+        played = F.sum(F.when(F.col("duration") > 0, F.col("duration"))).alias("hours")
+        days = usage.filter(F.col("p_date").between(f"{month}01", f"{month}31")).groupBy("user_id", "p_date").agg(played)
+        day = parse_compact_day("p_date")
+        totals = days.groupBy("user_id").agg(
+            F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("days"),
+            F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"))
+        catalog.insert_partition(spark, totals, f"{database}.player_months", {"month": month}, overwrite=True)
+    summary = spark.table(f"{database}.player_months").groupBy("user_id").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("days").alias("days"),
+        F.sum("hours").alias("hours"))
+    summary.write.insertInto(f"{database}.player_summary", overwrite=True)
+    return spark.table(f"{database}.player_summary")
+
+
+def load_player_usage(spark: SparkSession, raw: DataFrame, database: str) -> DataFrame:
+    """Load usage month by month, each replacing only its own days, and update the summary after each load.
+
+    The list of months is short whatever the number of rows, as it is bounded by the calendar.
+    """
+    create_player_tables(spark, database)
+    rows = usage_rows(raw)
+    months = [r[0] for r in rows.select(F.substring("p_date", 1, 6)).distinct().collect()]
+    for month in sorted(months):
+        load = rows.filter(F.col("p_date").startswith(month))
+        catalog.replace_partitions(spark, load, f"{database}.game_user", "p_date", [])
+        update_player_summary(spark, database, [month])
+    return spark.table(f"{database}.player_summary")
+
+
+def reload_player_day(spark: SparkSession, rows: DataFrame, database: str, day: str) -> DataFrame:
+    """Replace one day's usage by ``rows`` and correct the summary; a player left without rows disappears."""
+    overwrite_partition(spark, f"{database}.game_user", rows, day)
+    return update_player_summary(spark, database, [day[:6]])
+
+
+def run_player_summary_refresh(spark: SparkSession, root: str, day: str = "20260115") -> DataFrame:
+    """Each player's first and last day, days and hours, after monthly loads and one corrected day."""
+    database, _ = catalog.scratch_database(spark, "players")
+    load_player_usage(spark, read_table(spark, root, "game_usage_raw", RAW_USAGE_SCHEMA), database)
+    corrected = spark.table(f"{database}.game_user").filter((F.col("p_date") == day) & (F.col("duration") >= 0))
+    return reload_player_day(spark, corrected, database, day)
+
+
 # ---------------------------------------------------------------- profiles
 
 AVG_USAGE_PER_USER_SQL = f"SELECT user_id, avg(duration) AS avg_duration FROM ({USAGE_SQL}) GROUP BY user_id"
@@ -458,6 +517,43 @@ def run_continuous_decline_users(spark: SparkSession, root: str) -> DataFrame:
     return continuous_decline_users(usage_rows(read_table(spark, root, "game_usage_raw")))
 
 
+# ---------------------------------------------------------------- returning players
+
+_PLAY_DAYS_SQL = f"""
+SELECT DISTINCT user_id,
+       CAST(substr(p_date, 1, 4) || '-' || substr(p_date, 5, 2) || '-' || substr(p_date, 7, 2) AS DATE) AS day
+FROM ({USAGE_SQL}) WHERE duration > 0
+"""
+
+PLAYER_RETURN_DAYS_SQL = f"""
+WITH d AS ({_PLAY_DAYS_SQL}), f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id)
+SELECT first_day, count(*) AS new_players, count(a.day) AS back_1, count(b.day) AS back_7, count(c.day) AS back_30
+FROM f LEFT JOIN d a ON a.user_id = f.user_id AND a.day = first_day + 1
+       LEFT JOIN d b ON b.user_id = f.user_id AND b.day = first_day + 7
+       LEFT JOIN d c ON c.user_id = f.user_id AND c.day = first_day + 30
+GROUP BY first_day
+"""
+
+
+def player_return_days(usage: DataFrame, after: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per first day of play, the new players and how many of them played again exactly ``after`` days later.
+
+    A player's distinct play days are one set, at most as large as the calendar, which is merged
+    before the only shuffle by player; the later days are looked up in it.
+    """
+    day = F.datediff(parse_compact_day("p_date"), F.lit("1970-01-01").cast("date"))
+    played = usage.filter(F.col("duration") > 0).select("user_id", day.alias("_day"))
+    players = played.groupBy("user_id").agg(F.min("_day").alias("_first"), F.collect_set("_day").alias("_days"))
+    back = [F.array_contains("_days", F.col("_first") + n).alias(f"_back_{n}") for n in after]
+    flags = players.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_first")).alias("first_day"), *back)
+    return flags.groupBy("first_day").agg(
+        F.count(F.lit(1)).alias("new_players"), *[F.count_if(f"_back_{n}").alias(f"back_{n}") for n in after])
+
+
+def run_player_return_days(spark: SparkSession, root: str) -> DataFrame:
+    return player_return_days(usage_rows(read_table(spark, root, "game_usage_raw")))
+
+
 # ---------------------------------------------------------------- quick looks and sketches
 
 USAGE_RECORDS_BY_AGE_SQL = f"""

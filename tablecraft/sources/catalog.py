@@ -6,14 +6,20 @@ session's current database, so several jobs can share one session.
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecraft.session import ensure_checkpoint_dir, new_name, new_run_dir
+from tablecraft.session import new_name, new_run_dir
 from tablecraft.sources.text import read_delimited
 
 
+_OVERWRITING = threading.RLock()
+
+
 def quote(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
@@ -113,42 +119,81 @@ def load_text(spark: SparkSession, path: str, table: str, sep: str = ",", overwr
     rows.write.insertInto(table, overwrite=overwrite)
 
 
-def load_partition(spark: SparkSession, path: str, table: str, spec: dict[str, str], sep: str = ",",
-                   overwrite: bool = False) -> None:
-    """Load delimited text into one named partition; the partition values are not in the file.
+def partition_clause(spec: dict[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{quote(k)} = {sql_text(v)}' for k, v in spec.items())})"
 
-    With ``overwrite`` only that partition is replaced (a static partition spec).
+
+def insert_partition(spark: SparkSession, rows: DataFrame, table: str, spec: dict[str, str],
+                     overwrite: bool = False) -> None:
+    """Add ``rows``, which hold no partition columns, to one named partition of ``table``.
+
+    With ``overwrite`` they replace that partition and no other; with no rows it ends up empty.
     """
-    target = spark.table(table)
-    data_fields = [f for f in target.schema.fields if f.name not in spec]
-    rows = read_delimited(spark, path, T.StructType(data_fields), sep)
     view = new_name("_load")
     rows.createOrReplaceTempView(view)
     try:
-        part = ", ".join(f"{quote(k)} = {sql_text(v)}" for k, v in spec.items())
         mode = "OVERWRITE TABLE" if overwrite else "INTO"
-        cols = ", ".join(quote(f.name) for f in data_fields)
-        spark.sql(f"INSERT {mode} {quote(table)} PARTITION ({part}) SELECT {cols} FROM {view}")
+        cols = ", ".join(quote(f.name) for f in spark.table(table).schema.fields if f.name not in spec)
+        spark.sql(f"INSERT {mode} {quote(table)} {partition_clause(spec)} SELECT {cols} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
-def view_chain(spark: SparkSession, definitions: list[tuple[str, str]], final_sql: str) -> DataFrame:
-    """Define temporary views in order (each may read the ones before), run ``final_sql``,
-    and drop the views in reverse order.
+def load_partition(spark: SparkSession, path: str, table: str, spec: dict[str, str], sep: str = ",",
+                   overwrite: bool = False) -> None:
+    """Load delimited text into one named partition; the partition values are not in the file."""
+    data_fields = [f for f in spark.table(table).schema.fields if f.name not in spec]
+    insert_partition(spark, read_delimited(spark, path, T.StructType(data_fields), sep), table, spec, overwrite)
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes.
+
+    The setting belongs to the session, so one such block runs at a time.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with _OVERWRITING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, key: str, without_rows: list[str]) -> None:
+    """Replace every partition that ``rows`` has a ``key`` for in one write, and empty those of ``without_rows``.
+
+    A write alone would leave the old rows of a partition that gets none now.  Rows of one
+    partition meet first, so that files don't multiply by tasks; large partitions still split.
+    """
+    with dynamic_partition_overwrite(spark):
+        columns = spark.table(table).columns
+        rows.select(*columns).hint("rebalance", key).write.insertInto(table, overwrite=True)
+    for value in without_rows:
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {partition_clause({key: value})}")
+        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition_clause({key: value})}")
+
+
+def result_through_views(spark: SparkSession, database: str, definitions: dict[str, str], table: str) -> DataFrame:
+    """Create catalog views of ``database`` in order, store the last one as ``table``, and drop them in reverse order.
 
-    The result is checkpointed before the views go away, so it no longer depends on them.
+    Each definition may read the tables of ``database``, and the views before it, as ``{database}.name``.
+    Unlike temporary views they are seen by every session of the catalog while the job runs.
+    They are dropped when it fails, too, and the stored result doesn't depend on them.
     """
-    ensure_checkpoint_dir(spark)
     created = []
     try:
-        for name, sql in definitions:
-            spark.sql(sql).createOrReplaceTempView(name)
-            created.append(name)
-        return spark.sql(final_sql).checkpoint(eager=True)
+        for name, sql in definitions.items():
+            view = quote(f"{database}.{name}")
+            spark.sql(f"CREATE VIEW {view} AS {sql.format(database=quote(database))}")
+            created.append(view)
+        save_table(spark.table(created[-1]), f"{database}.{table}")
     finally:
-        for name in reversed(created):
-            spark.catalog.dropTempView(name)
+        for view in reversed(created):
+            spark.sql(f"DROP VIEW {view}")
+    return spark.table(f"{database}.{table}")
 
 
 def partition_spec_rows(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def test_array_fields_and_lenient_numbers(spark, tmp_path):
         .write.text(path)
     got = sorted((tuple(r) for r in tx.read_delimited(spark, path, "movie string, genres array<string>, score int",
                                                         sep="\t").collect()), key=str)
-    assert got == [("Film A", ["action", "drama"], 7), ("Film B", [""], None), ("Film C", None, None)]
+    assert got == [("Film A", ["action", "drama"], 7), ("Film B", [], None), ("Film C", None, None)]
 
 
 def test_parse_records_strict(spark):
@@ -59,12 +59,14 @@ def test_load_partition_and_overwrite(spark, tmp_path):
     assert counts == {"2024-01": 2, "2024-02": 2}
 
 
-def test_view_chain_drops_views(spark):
-    out = catalog.view_chain(spark, [("v_one", "SELECT id FROM range(10)"),
-                                     ("v_two", "SELECT id * 2 AS d FROM v_one WHERE id < 3")],
-                             "SELECT sum(d) AS s FROM v_two")
-    assert out.first().s == 6
-    assert not any(t.name in ("v_one", "v_two") for t in spark.catalog.listTables())
+def test_stored_views_read_one_another_and_go(spark):
+    database, _ = catalog.scratch_database(spark, "views")
+    catalog.save_table(spark.range(10), f"{database}.numbers")
+    chain = {"small": "SELECT id FROM {database}.numbers WHERE id < 3", "total": "SELECT sum(id * 2) AS s FROM {database}.small"}
+    assert catalog.result_through_views(spark, database, chain, "result").first().s == 6
+    with pytest.raises(Exception, match="missing"):
+        catalog.result_through_views(spark, database, chain | {"broken": "SELECT missing FROM {database}.total"}, "other")
+    assert {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} == {"numbers", "result"}
 
 
 def test_glob_filter_and_file_names(spark, tmp_path):

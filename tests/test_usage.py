@@ -20,6 +20,8 @@ CASES = [
     (u.run_continuous_decline_users, u.CONTINUOUS_DECLINE_USERS_SQL),
     (u.run_usage_records_by_age, u.USAGE_RECORDS_BY_AGE_SQL),
     (u.run_game_usage_job, u.GAME_USAGE_JOB_SQL),
+    (u.run_player_summary_refresh, u.PLAYER_SUMMARY_REFRESH_SQL),
+    (u.run_player_return_days, u.PLAYER_RETURN_DAYS_SQL),
 ]
 
 
@@ -73,3 +75,59 @@ def test_usage_load_writes_few_files(spark, sf001):
     stored = u.load_usage_partitions(spark, raw, f"{database}.game_user")
     days = stored.select("p_date").distinct().count()
     assert len(stored.inputFiles()) <= 1.2 * days
+
+
+USAGE = "user_id string, p_date string, gender string, age int, duration double"
+
+
+def plain_summary(rows):
+    """Each player's summary, counted afresh from all rows."""
+    players = {}
+    for user, day, _, _, hours in rows:
+        days = players.setdefault(user, {})
+        days[day] = days.get(day, 0) + max(hours or 0, 0)
+    date = lambda d: f"{d[:4]}-{d[4:6]}-{d[6:]}"
+    return sorted((user, date(min(d)), date(max(d)), len(d), round(sum(d.values()), 6)) for user, d in players.items())
+
+
+def summary_rows(df):
+    return sorted((r.user_id, str(r.first_day), str(r.last_day), r.days, round(r.hours, 6)) for r in df.collect())
+
+
+def test_player_summary_follows_reloaded_days(spark):
+    from tablecraft.sources import catalog
+
+    # made-up play times: a repeated line, a negative and a missing duration, players of one day only
+    rows = [("a", "20260131", "m", 20, 1.5), ("a", "20260131", "m", 20, 1.5), ("a", "20260201", "m", 20, 0.1),
+            ("b", "20260201", "f", 30, -1.0), ("c", "20260201", "f", 30, 2.0), ("d", "20260302", "m", 9, None),
+            ("a", "20260302", "m", 20, 0.2)]
+    database, _ = catalog.scratch_database(spark, "players")
+    frame = lambda x: spark.createDataFrame(x, USAGE)
+    loaded = u.load_player_usage(spark, frame(rows + [("e", "2026-02-01", "m", 9, 1.0)]), database)
+    assert summary_rows(loaded) == plain_summary(rows)
+
+    # the day changes some players, drops others and brings a new one; other days and months stay
+    new_day = [("b", "20260201", "f", 30, 4.0), ("n", "20260201", "f", 30, 1.0)]
+    kept = [r for r in rows if r[1] != "20260201"]
+    for _ in range(2):
+        assert summary_rows(u.reload_player_day(spark, frame(new_day), database, "20260201")) == plain_summary(kept + new_day)
+    assert summary_rows(u.reload_player_day(spark, frame([]), database, "20260201")) == plain_summary(kept)
+
+    # a later load of one month leaves the others alone
+    march = [("z", "20260302", "m", 9, 3.0)]
+    assert summary_rows(u.load_player_usage(spark, frame(march), database)) == plain_summary([r for r in kept if r[1] < "202603"] + march)
+
+
+def test_players_return_on_exact_days(spark):
+    # made-up play days; "b" comes back a day late, "c" only with a play time of zero, "d" has a padded id of its own
+    days = {"a": ["20260101", "20260102", "20260108", "20260131"], "b": ["20260101", "20260103"], "c": ["20260228"],
+            "d ": ["20260228", "20260301", "20260301"], "d": ["20260301"]}
+    rows = [(user, day, "m", 20, 1.0) for user, found in days.items() for day in found] + [("c", "20260301", "m", 20, 0.0)]
+    got = sorted((str(r.first_day), *r[1:]) for r in u.player_return_days(spark.createDataFrame(rows, USAGE)).collect())
+    assert got == [("2026-01-01", 2, 1, 1, 1), ("2026-02-28", 2, 1, 0, 0), ("2026-03-01", 1, 0, 0, 0)]
+
+
+def test_return_days_move_each_player_once(spark, sf001):
+    plan = u.player_return_days(u.usage_rows(u.read_table(spark, sf001, "game_usage_raw")))._jdf.queryExecution().executedPlan()
+    shuffles = [line for line in plan.toString().splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(shuffles) == 1 and "Join" not in plan.toString()
