@@ -207,3 +207,29 @@ def bank_subscription_model(customers: DataFrame, holdout: float = 0.2, seed: in
 
 def run_bank_subscription_model(spark: SparkSession, root: str) -> DataFrame:
     return bank_subscription_model(read_table(spark, root, "bank_customers"))
+
+
+CATEGORICAL_COLUMNS = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
+
+BANK_SUBSCRIPTION_RATES_SQL = "UNION ALL".join(f"""
+SELECT '{name}' AS attribute, {name} AS value, count(*) AS customers, count(*) FILTER (WHERE y = 'yes') AS subscribed,
+       count(*) FILTER (WHERE y = 'yes') / count(*) AS subscription_rate
+FROM bank_customers GROUP BY {name}
+""" for name in CATEGORICAL_COLUMNS)
+
+
+def bank_subscription_rates(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Share of customers who subscribed, for each value of every categorical column, NULL included.
+
+    The columns are turned into rows while the table is read once, and counted before the shuffle.
+    """
+    subscribed = F.coalesce(F.col("y") == "yes", F.lit(False)).alias("_yes")
+    columns = columns or CATEGORICAL_COLUMNS
+    values = customers.select(subscribed, *columns).unpivot("_yes", columns, "attribute", "value")
+    counts = values.groupBy("attribute", "value").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("_yes").alias("subscribed"))
+    return counts.withColumn("subscription_rate", F.col("subscribed") / F.col("customers"))
+
+
+def run_bank_subscription_rates(spark: SparkSession, root: str) -> DataFrame:
+    return bank_subscription_rates(read_table(spark, root, "bank_customers"))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import parse_day
 from tablecraft.functions.numbers import percent_label
+from tablecraft.functions.values import mixed_fallback
 from tablecraft.session import ensure_checkpoint_dir
+from tablecraft.sources import catalog
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.text import write_delimited
 
 EMPLOYEE_SCHEMA = (
     "empno bigint, ename string, job string, mgr bigint, hiredate string, sal double, comm double, deptno int, "
@@ -292,6 +295,69 @@ def run_manager_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     return manager_chain_depth(read_table(spark, root, "employees"))
 
 
+STAFF_DIRECTORY_SQL = """
+WITH RECURSIVE below(top, empno) AS (
+  SELECT mgr, empno FROM employees WHERE mgr IS NOT NULL
+  UNION ALL
+  SELECT b.top, e.empno FROM below b JOIN employees e ON e.mgr = b.empno)
+SELECT e.empno, e.ename, m.ename AS manager, coalesce(d.n, 0) AS direct_reports, coalesce(t.n, 0) AS team_size,
+       coalesce(CAST(e.comm AS VARCHAR), CAST(CAST(e.mgr AS DOUBLE) AS VARCHAR), e.ename) AS first_known
+FROM employees e LEFT JOIN employees m ON m.empno = e.mgr
+LEFT JOIN (SELECT mgr, count(*) AS n FROM employees GROUP BY mgr) d ON d.mgr = e.empno
+LEFT JOIN (SELECT top, count(*) AS n FROM below GROUP BY top) t ON t.top = e.empno
+"""
+
+
+def team_sizes(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Per employee, how many employees report to it directly and on all levels: ``empno, direct_reports, team_size``.
+
+    In round k each row knows the manager 2**k levels up and the size of its team on the levels less than
+    that far below.  Adding these sizes to that manager's own doubles the levels covered, so a
+    hierarchy of depth d takes about log2(d) joins, and sums are combined before each shuffle,
+    however many people a manager has.  A manager number that names nobody counts for nobody.
+    """
+    ensure_checkpoint_dir(employees.sparkSession)
+    state = employees.select("empno", F.col("mgr").alias("up"), F.lit(0).cast("bigint").alias("direct_reports"),
+                             F.lit(1).cast("bigint").alias("size"))
+    for k in range(max_rounds):
+        below = state.filter("up IS NOT NULL").groupBy(F.col("up").alias("empno")).agg(F.sum("size").alias("_more"))
+        onward = state.select(F.col("empno").alias("up"), F.col("up").alias("_next"))
+        more = F.coalesce("_more", F.lit(0))
+        grown = state.join(below, "empno", "left").join(onward, "up", "left")
+        direct = more if k == 0 else F.col("direct_reports")
+        state = grown.select("empno", F.col("_next").alias("up"), direct.alias("direct_reports"),
+                             (F.col("size") + more).alias("size")).checkpoint(eager=True)
+        if state.filter("up IS NOT NULL").isEmpty():
+            return state.select("empno", "direct_reports", (F.col("size") - 1).alias("team_size"))
+    raise RuntimeError("manager chains did not end; the mgr column may contain a cycle")
+
+
+def staff_directory(employees: DataFrame) -> DataFrame:
+    """Every employee with its manager's name, team sizes, and the first known of commission, manager number and name."""
+    managers = employees.select(F.col("empno").alias("mgr"), F.col("ename").alias("manager"))
+    people = employees.select("empno", "ename", "mgr", mixed_fallback(["comm", "mgr"], ["ename"]).alias("first_known"))
+    listed = people.join(managers, "mgr", "left").join(team_sizes(employees), "empno")
+    return listed.select("empno", "ename", "manager", "direct_reports", "team_size", "first_known")
+
+
+def run_staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    return staff_directory(read_table(spark, root, "employees"))
+
+
+# ---------------------------------------------------------------- film file
+
+def film_table_replace(spark: SparkSession, films: DataFrame, path: str, table: str) -> DataFrame:
+    """Write films as tab-separated text at ``path`` and replace all rows of ``table`` by that file's.
+
+    Genres are a list field: an empty list and a NULL one stay apart.  Films that the text can't hold
+    are stored in ``<table>_rejects`` instead.  Loading the file again gives the same rows.
+    """
+    rejected = write_delimited(films.select("movie", "category"), path, sep="\t")
+    catalog.save_table(rejected, f"{table}_rejects")
+    catalog.load_text(spark, path, table, sep="\t", overwrite=True)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- key-value text
 
 def text_to_map(text: Column, pair_sep: str = ",", kv_sep: str = ":") -> Column:

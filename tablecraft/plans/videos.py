@@ -396,6 +396,92 @@ def run_caption_text_features(spark: SparkSession, root: str) -> DataFrame:
     return caption_text_features(read_table(spark, root, "videos"))
 
 
+TAG_MONTHLY_TREND_SQL = f"""
+WITH v AS (SELECT DISTINCT video_id, date_trunc('month', day)::DATE AS month, category, vv FROM ({_DATED_SQL})
+           WHERE day IS NOT NULL),
+t AS (SELECT month, tag, count(*) AS videos, CAST(sum(vv) AS BIGINT) AS views
+      FROM (SELECT month, vv, unnest(list_distinct(string_split(category, '_'))) AS tag FROM v) GROUP BY month, tag)
+SELECT strftime(t.month, '%Y-%m') AS month, t.tag, t.videos, t.views, coalesce(p.videos, 0) AS prev_videos,
+       CAST(rank() OVER (PARTITION BY t.month ORDER BY t.videos DESC) AS INTEGER) AS month_rank
+FROM t LEFT JOIN t p ON p.tag = t.tag AND p.month = t.month - INTERVAL 1 MONTH
+"""
+
+#: Views of the monthly trend; each reads the ones before it.
+TREND_VIEWS = {
+    "video_tags": "SELECT month, vv, explode(array_distinct(split(category, '_'))) AS tag FROM {database}.dated_videos",
+    "tag_months": "SELECT month, tag, count(*) AS videos, sum(vv) AS views FROM {database}.video_tags GROUP BY month, tag",
+    # tags of one month with equally many videos share a rank, so only the different numbers are put in order
+    "month_ranks": """
+        SELECT month, videos, coalesce(sum(count(*)) OVER (PARTITION BY month ORDER BY videos DESC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS month_rank
+        FROM {database}.tag_months GROUP BY month, videos""",
+    "tag_trend": """
+        SELECT date_format(t.month, 'yyyy-MM') AS month, t.tag, t.videos, t.views,
+               coalesce(p.videos, 0) AS prev_videos, CAST(r.month_rank AS INT) AS month_rank
+        FROM {database}.tag_months t JOIN {database}.month_ranks r ON r.month = t.month AND r.videos = t.videos
+        LEFT JOIN {database}.tag_months p ON p.tag = t.tag AND p.month = add_months(t.month, -1)""",
+}
+
+
+def tag_monthly_trend(spark: SparkSession, videos: DataFrame, database: str) -> DataFrame:
+    """Videos, views and rank of each tag per month, beside the month before, stored as ``<database>.monthly_trend``.
+
+    The steps are catalog views that read one another and are gone afterwards.  Copies of a
+    video are removed without moving its caption.
+    """
+    month = F.trunc(parse_day("video_date"), "month")
+    dated = videos.select("video_id", month.alias("month"), "category", "vv").filter("month IS NOT NULL").distinct()
+    catalog.save_table(dated, f"{database}.dated_videos")
+    return catalog.result_through_views(spark, database, TREND_VIEWS, "monthly_trend")
+
+
+def run_tag_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    database, _ = catalog.scratch_database(spark, "trend")
+    return tag_monthly_trend(spark, read_table(spark, root, "videos"), database)
+
+
+TAG_CAPTION_WORDS_SQL = """
+WITH v AS (SELECT DISTINCT video_id, category, video_caption FROM videos),
+g AS (SELECT video_id, unnest(list_distinct(string_split(category, '_'))) AS tag FROM v),
+w AS (SELECT video_id, unnest(list_distinct(list_filter(string_split(lower(video_caption), ' '), lambda x: x <> ''))) AS word FROM v),
+b AS (SELECT tag, word, count(*) AS b FROM g JOIN w USING (video_id) GROUP BY tag, word),
+s AS (SELECT tag, word, b, CAST(b AS HUGEINT) * (SELECT count(*) FROM v) - CAST(t AS HUGEINT) * w AS exact
+      FROM b JOIN (SELECT tag, count(*) AS t FROM g GROUP BY tag) USING (tag)
+             JOIN (SELECT word, count(*) AS w FROM w GROUP BY word) USING (word))
+SELECT tag, CAST(rank AS INTEGER) AS rank, word, b AS videos, CAST(exact AS DOUBLE) / (SELECT count(*) FROM v) AS surplus
+FROM (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY exact DESC, word) AS rank FROM s) WHERE rank <= 10
+"""
+
+
+def tag_caption_words(videos: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` caption words that its videos have more often than if all tags used them alike.
+
+    With n videos, t of them with the tag, w with the word and b with both, ``surplus`` is b - t * w / n.  Words
+    are put in order by the whole number b * n - t * w, so the order is exact however close two are.
+    Each video's distinct tags and words are stored once, and all four counts come from there.
+    """
+    spark = videos.sparkSession
+    words = F.array_distinct(F.filter(F.split(F.lower("video_caption"), " ", -1), lambda x: x != ""))
+    folder = new_run_dir(spark, "caption_words")
+    distinct = videos.select("video_id", "category", "video_caption").dropDuplicates(["video_id"])
+    distinct.select(F.array_distinct(tags("category")).alias("tags"), words.alias("words")).write.parquet(folder)
+    read = spark.read.parquet(folder)
+    n = read.count()
+    tagged = read.select(F.explode("tags").alias("tag"), "words")
+    both = tagged.select("tag", F.explode("words").alias("word")).groupBy("tag", "word").agg(F.count(F.lit(1)).alias("videos"))
+    with_tag = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("_t"))
+    with_word = read.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_w"))
+    whole = lambda x: x.cast("decimal(19,0)")
+    exact = whole(F.col("videos")) * whole(F.lit(n)) - whole(F.col("_t")) * whole(F.col("_w"))
+    scored = both.join(with_word, "word").join(with_tag, "tag").select("tag", "word", "videos", exact.alias("_exact"))
+    top = top_k_per_group(scored, ["tag"], [F.desc("_exact"), F.asc("word")], k)
+    return top.select("tag", "rank", "word", "videos", (F.col("_exact").cast("double") / n).alias("surplus"))
+
+
+def run_tag_caption_words(spark: SparkSession, root: str) -> DataFrame:
+    return tag_caption_words(read_table(spark, root, "videos"))
+
+
 # ---------------------------------------------------------------- creators
 
 CREATOR_VIDEO_SUMMARY_SQL = """

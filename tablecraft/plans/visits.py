@@ -398,6 +398,43 @@ def run_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     return visit_sessions(read_table(spark, root, "visit_log"))
 
 
+# ---------------------------------------------------------------- shops with common visitors
+
+SHOP_SHARED_VISITORS_SQL = """
+WITH v AS (SELECT DISTINCT userid, shop FROM visit_log WHERE userid IS NOT NULL AND shop IS NOT NULL),
+n AS (SELECT shop, count(*) AS n FROM v GROUP BY shop),
+p AS (SELECT a.shop AS shop_a, b.shop AS shop_b, count(*) AS shared_visitors
+      FROM v a JOIN v b ON a.userid = b.userid AND a.shop < b.shop GROUP BY ALL)
+SELECT shop_a, shop_b, shared_visitors, shared_visitors / (a.n + b.n - shared_visitors) AS similarity
+FROM p JOIN n a ON a.shop = shop_a JOIN n b ON b.shop = shop_b
+"""
+
+
+def shop_shared_visitors(visits: DataFrame, piece: int = 1000) -> DataFrame:
+    """For every two shops with a common visitor, how many they share and that number over the visitors of either.
+
+    Each visitor's list of shops is joined with itself, and the pairs are counted where they arise.
+    The list of a visitor of more than ``piece`` shops is dealt out in pieces, each of which meets
+    the whole list in a task of its own, so that no visitor's pairs are left to one task.
+    """
+    lists = visits.filter("userid IS NOT NULL AND shop IS NOT NULL").select("userid", "shop").distinct()
+    sizes = lists.groupBy("userid").agg(F.ceil(F.count(F.lit(1)) / piece).cast("int").alias("_pieces"))
+    sized = lists.join(sizes.filter("_pieces > 1"), "userid", "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+    dealt = sized.select("userid", F.pmod(F.xxhash64("shop"), "_pieces").cast("int").alias("_piece"), F.col("shop").alias("shop_a"))
+    whole = sized.select("userid", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"), F.col("shop").alias("shop_b"))
+    shared = dealt.join(whole, ["userid", "_piece"]).filter("shop_a < shop_b").groupBy("shop_a", "shop_b").agg(
+        F.count(F.lit(1)).alias("shared_visitors"))
+    visitors = lists.groupBy("shop").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        shared = shared.join(visitors.select(F.col("shop").alias(f"shop_{side}"), F.col("n").alias(f"_{side}")), f"shop_{side}")
+    either = F.col("_a") + F.col("_b") - F.col("shared_visitors")
+    return shared.select("shop_a", "shop_b", "shared_visitors", (F.col("shared_visitors") / either).alias("similarity"))
+
+
+def run_shop_shared_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return shop_shared_visitors(read_table(spark, root, "visit_log"))
+
+
 # ---------------------------------------------------------------- the visit job
 
 VISIT_ANALYSIS_JOB_SQL = f"""

@@ -4,13 +4,14 @@ Headerless delimited lines carry no quoting.  NULL is written as the two charact
 Two write modes exist:
 
 * ``escape=False`` (export): a text value that contains the separator, a line break or equals
-  ``\\N`` cannot be written safely, so its row is rejected instead of written.
+  ``\\N`` cannot be written safely, so its row is rejected instead of written.  A list of texts is
+  written as its items between ``,``; an item that is NULL, empty or holds a ``,`` is not safe either.
 * ``escape=True`` (storage): a backslash escape keeps every value, so text equal to ``\\N``
   still reads back as text and NULL as NULL.  ``\\`` stands for a backslash, ``\\c`` for
   the separator, ``\\n`` and ``\\r`` for line breaks.
 
 Readers apply the schema leniently: a missing field, ``\\N`` or a number that does not parse
-becomes NULL, an empty text field stays empty, and extra fields are ignored.
+becomes NULL, an empty field is an empty text or an empty list, and extra fields are ignored.
 """
 
 from __future__ import annotations
@@ -56,22 +57,29 @@ def _unescape(field: Column, sep: str) -> Column:
     return F.array_join(decoded, "\\")
 
 
-def unsafe_for_text(df: DataFrame, sep: str = ",") -> Column:
-    """True for rows with a text value that plain delimited text cannot hold."""
-    checks = [
-        F.coalesce(F.col(f.name).contains(sep) | F.col(f.name).rlike("[\\n\\r]") | (F.col(f.name) == NULL_MARKER),
-                   F.lit(False))
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.StringType)
-    ]
-    return F.greatest(*checks) if len(checks) > 1 else (checks[0] if checks else F.lit(False))
+def _is_list(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StringType)
 
 
-def to_delimited_lines(df: DataFrame, sep: str = ",", escape: bool = False) -> DataFrame:
+def unsafe_for_text(df: DataFrame, sep: str = ",", item_sep: str = ",") -> Column:
+    """True for rows with a text value, or an item of a list, that plain delimited text cannot hold."""
+
+    def unsafe(x: Column) -> Column:
+        return x.contains(sep) | x.rlike("[\\n\\r]") | (x == NULL_MARKER)
+
+    def unsafe_item(x: Column) -> Column:
+        return x.isNull() | (x == "") | x.contains(item_sep) | unsafe(x)
+
+    checks = [unsafe(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    checks += [F.exists(f.name, unsafe_item) for f in df.schema.fields if _is_list(f)]
+    return F.array_contains(F.array(F.lit(False), *[F.coalesce(c, F.lit(False)) for c in checks]), True)
+
+
+def to_delimited_lines(df: DataFrame, sep: str = ",", escape: bool = False, item_sep: str = ",") -> DataFrame:
     """Encode every row as one ``value`` line."""
     fields = []
     for f in df.schema.fields:
-        text = F.col(f.name).cast("string")
+        text = F.array_join(f.name, item_sep) if _is_list(f) else F.col(f.name).cast("string")
         if escape and isinstance(f.dataType, T.StringType):
             text = _escape(text, sep)
         fields.append(F.coalesce(text, F.lit(NULL_MARKER)))
@@ -97,7 +105,7 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", esca
     """Apply ``schema`` to delimited ``lines``: split once, then cast each field leniently.
 
     A field declared as an array of strings is split again at ``item_sep`` (which must
-    differ from ``sep``), keeping empty items.
+    differ from ``sep``), keeping empty items; an empty field is an empty list.
     """
     parts = lines.select(F.split(F.col(value_col), re.escape(sep), -1).alias("_f"))
     cols = []
@@ -107,7 +115,7 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", esca
         if isinstance(f.dataType, T.StringType):
             value = _unescape(raw, sep) if escape else raw
         elif isinstance(f.dataType, T.ArrayType):
-            value = F.split(raw, re.escape(item_sep), -1)
+            value = F.when(raw == "", F.array().cast(f.dataType)).otherwise(F.split(raw, re.escape(item_sep), -1))
         else:
             value = F.trim(raw).try_cast(f.dataType)
         cols.append(F.when(present, value).cast(f.dataType).alias(f.name))

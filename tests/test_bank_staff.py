@@ -21,6 +21,8 @@ CASES = [
     (s.run_movie_genre_explode, s.MOVIE_GENRE_EXPLODE_SQL),
     (s.run_movie_genre_sets, s.MOVIE_GENRE_SETS_SQL),
     (s.run_manager_chain_depth, s.MANAGER_CHAIN_DEPTH_SQL),
+    (s.run_staff_directory, s.STAFF_DIRECTORY_SQL),
+    (b.run_bank_subscription_rates, b.BANK_SUBSCRIPTION_RATES_SQL),
 ]
 
 
@@ -82,3 +84,46 @@ def test_manager_chain_long(spark):
     df = spark.createDataFrame(rows, "empno bigint, mgr bigint")
     got = {r.empno: (r.depth, r.top) for r in s.manager_chain_depth(df).collect()}
     assert got[39] == (39, 0) and got[0] == (0, 0) and got[100] == (0, 100)
+
+
+def test_team_sizes_of_a_long_chain_and_a_wide_team(spark):
+    # made-up staff: a chain of 21 levels with a side branch, one manager of 50, one who names nobody
+    mgr = {k: k - 1 for k in range(2, 22)} | {1: None, 100: 7, 200: 999, 300: None} | {k: 300 for k in range(301, 351)}
+    rows = [(k, f"n{k}", "x", up, None, 1.0, None, 10, "m") for k, up in mgr.items()]
+    found = {r.empno: r for r in s.staff_directory(spark.createDataFrame(rows, s.EMPLOYEE_SCHEMA)).collect()}
+
+    def below(k):
+        return sum(1 + below(x) for x, up in mgr.items() if up == k)
+
+    assert {k: (r.direct_reports, r.team_size) for k, r in found.items()} == {k: (sum(up == k for up in mgr.values()), below(k)) for k in mgr}
+    assert found[8].manager == "n7" and found[200].manager is None and found[200].first_known == "999.0" and found[1].first_known == "n1"
+
+
+def test_a_cycle_of_managers_is_reported(spark):
+    rows = [(1, "a", "x", 2, None, 1.0, None, 10, "m"), (2, "b", "x", 1, None, 1.0, None, 10, "m")]
+    with pytest.raises(RuntimeError, match="cycle"):
+        s.team_sizes(spark.createDataFrame(rows, s.EMPLOYEE_SCHEMA), max_rounds=4)
+
+
+def test_film_file_replaces_all_rows(spark, tmp_path):
+    from tablecraft.sources import catalog
+
+    database, _ = catalog.scratch_database(spark, "films")
+    schema = "movie string, category array<string>"
+    kept = [("A", ["x", "x", " y"]), ("A", ["x", "x", " y"]), ("B", []), ("C", None), ("é, \\", ["\\n"]), ("", [])]
+    bad = [("tab\t", None), ("line\n", []), ("cr\r", []), ("\\N", []), ("D", [""]), ("E", [None]), ("F", ["a,b"]), ("G", ["\\N"]), ("H", ["a", "b\tc"])]
+    catalog.save_table(spark.createDataFrame([("old", ["old"])], schema), f"{database}.films")
+    films = spark.createDataFrame(kept + bad, schema)
+    for k in range(2):
+        stored = s.film_table_replace(spark, films, str(tmp_path / f"films-{k}"), f"{database}.films")
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(kept, key=str)
+        assert sorted(r.movie for r in spark.table(f"{database}.films_rejects").collect()) == sorted(m for m, _ in bad)
+
+
+def test_subscription_rates_keep_unknown_values_apart(spark):
+    rows = [("a", "unknown", "yes"), ("a", None, "no"), ("a", None, None), ("b", "unknown", "yes")]
+    found = b.bank_subscription_rates(spark.createDataFrame(rows, "job string, loan string, y string"), ["job", "loan"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("job", "a", 3, 1, 1 / 3), ("job", "b", 1, 1, 1.0), ("loan", "unknown", 2, 2, 1.0), ("loan", None, 2, 0, 0.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1

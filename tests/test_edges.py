@@ -58,7 +58,7 @@ def test_keyword_word_inside_longer_words_and_lookalikes(spark):
     assert got == [("1", "2022-1-1", 5)]
 
 
-def test_mixed_fallback_reads_numbers_in_their_common_type(spark):
+def test_mixed_fallback_writes_numbers_as_plain_decimals(spark):
     from tablecraft.functions.values import mixed_fallback
 
     # made-up pay rows: commission, salary, a note
@@ -66,6 +66,11 @@ def test_mixed_fallback_reads_numbers_in_their_common_type(spark):
     df = spark.createDataFrame(rows, "comm double, sal int, note string")
     got = [r[0] for r in df.select(mixed_fallback(["comm", "sal"], ["note"])).collect()]
     assert got == ["42.0", "1.5", "none"]
+    numbers = [100000027.0, 1.5e-7, -1e22, 836.69, 0.0, 5e-324]
+    written = [r[0] for r in spark.createDataFrame([(x,) for x in numbers], "x double").select(mixed_fallback(["x"], [])).collect()]
+    assert written[:5] == ["100000027.0", "0.00000015", "-10000000000000000000000.0", "836.69", "0.0"]
+    assert float(written[5]) == 5e-324 and "E" not in written[5]
+    assert spark.range(1).select(mixed_fallback([F.lit(9007199254740993)], [])).first()[0] == "9007199254740993.0"
 
 
 def test_cli_lists_and_runs(spark, sf001, tmp_path, capsys):

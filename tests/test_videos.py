@@ -20,6 +20,8 @@ CASES = [
     (v.run_creator_tag_profile, v.CREATOR_TAG_PROFILE_SQL),
     (v.run_publish_database, v.PUBLISH_DATABASE_SQL),
     (v.run_video_analysis_job, v.VIDEO_ANALYSIS_JOB_SQL),
+    (v.run_tag_monthly_trend, v.TAG_MONTHLY_TREND_SQL),
+    (v.run_tag_caption_words, v.TAG_CAPTION_WORDS_SQL),
 ]
 
 
@@ -59,3 +61,32 @@ def test_percent_label_text(spark):
     df = spark.createDataFrame([(59.9,), (60.0,), (4.567,), (1.005,), (12345678.9,), (None,)], "x double")
     got = [r[0] for r in df.select(percent_label(F.col("x"))).collect()]
     assert got == ["59.9%", "60.0%", "4.57%", "1.01%", "12345678.9%", None]
+
+
+def made_up_videos(spark, rows):
+    """Videos from (id, date, tags, views, caption); everything else is missing."""
+    return spark.createDataFrame([(day, key, "c", caption, views, None, None, None, tags) for key, day, tags, views, caption in rows],
+                                 v.VIDEO_SCHEMA)
+
+
+def test_tag_trend_over_the_turn_of_a_year(spark):
+    from tablecraft.sources import catalog
+
+    database, _ = catalog.scratch_database(spark, "trend")
+    rows = [("1", "2021/12/31", "x_y", 5, ""), ("1", "2021/12/31", "x_y", 5, ""), ("2", "2021-12-1", "x_x", None, ""),
+            ("3", " 2022/1/1 ", "x_", 7, ""), ("4", "2022/01/31", "z", None, ""), ("5", "2022/02/30", "x", 1, ""),
+            ("6", None, "x", 1, ""), ("7", "2022/01/05", None, 1, ""), ("8", "2022/03/05", "x", 1, ""), ("9", "2022/01/09", "x", 1, "")]
+    found = sorted(map(tuple, v.tag_monthly_trend(spark, made_up_videos(spark, rows), database).collect()))
+    assert found == [("2021-12", "x", 2, 5, 0, 1), ("2021-12", "y", 1, 5, 0, 2), ("2022-01", "", 1, 7, 0, 2),
+                     ("2022-01", "x", 2, 8, 2, 1), ("2022-01", "z", 1, None, 0, 2), ("2022-03", "x", 1, 1, 0, 1)]
+    assert {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} == {"dated_videos", "monthly_trend"}
+
+
+def test_caption_words_in_exact_order(spark):
+    # made-up captions: "near" and "far" are in equally many videos of tag "t", but "far" is common elsewhere too
+    rows = [("1", None, "t", 1, "Near far"), ("2", None, "t_u", 1, "near  FAR far"), ("2", None, "t_u", 1, "near  FAR far"),
+            ("3", None, "u", 1, "far"), ("4", None, None, 1, "near far other"), ("5", None, "_", 1, None), ("6", None, "t", 1, "")]
+    found = [tuple(r) for r in v.tag_caption_words(made_up_videos(spark, rows)).orderBy("tag", "rank").collect()]
+    assert [r[:4] for r in found] == [("t", 1, "near", 2), ("t", 2, "far", 2), ("u", 1, "far", 2), ("u", 2, "near", 1)]
+    assert [round(r[4], 9) for r in found] == [0.5, 0.0, round(2 - 2 * 4 / 6, 9), 0.0]
+    assert [r.word for r in v.tag_caption_words(made_up_videos(spark, rows), k=1).orderBy("tag").collect()] == ["near", "far"]

@@ -18,6 +18,7 @@ CASES = [
     (v.run_visit_return_gaps, v.VISIT_RETURN_GAPS_SQL),
     (v.run_visit_sessions, v.VISIT_SESSIONS_SQL),
     (v.run_visit_analysis_job, v.VISIT_ANALYSIS_JOB_SQL),
+    (v.run_shop_shared_visitors, v.SHOP_SHARED_VISITORS_SQL),
 ]
 
 
@@ -95,3 +96,20 @@ def test_approx_unique_visitors_within_error(spark, request, which):
     assert set(got) == set(exact)
     for shop, n in exact.items():
         assert abs(got[shop] - n) <= max(0.05 * n, 2 if n < 40 else 0)
+
+
+@pytest.mark.parametrize("piece", [1, 3, 1000])
+def test_shared_visitors_in_pieces(spark, piece):
+    import random
+    from itertools import combinations
+
+    # made-up visits: one user of every shop, repeated rows, missing users and shops, names that differ by a space
+    rng = random.Random(1)
+    shops = ["a", "a ", "A", "é", "b", "c", "d", "e"]
+    rows = [(f"u{rng.randrange(9)}", rng.choice(shops), "2022/01/01") for _ in range(40)]
+    rows += [("all", shop, "x") for shop in shops] + [(None, "a", "x"), ("u1", None, "x")]
+    visitors = {s: {user for user, shop, _ in rows if shop == s and user} for s in shops}
+    expected = {(a, b): (len(visitors[a] & visitors[b]), len(visitors[a] & visitors[b]) / len(visitors[a] | visitors[b]))
+                for a, b in combinations(sorted(shops, key=str.encode), 2)}
+    found = v.shop_shared_visitors(spark.createDataFrame(rows, v.VISIT_SCHEMA), piece).collect()
+    assert len(found) == len(expected) and {(r.shop_a, r.shop_b): (r.shared_visitors, r.similarity) for r in found} == expected
