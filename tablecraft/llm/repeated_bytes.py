@@ -6,8 +6,9 @@ longer one, and expansion stops at the minimum length.  Places left in an interv
 more hold repeated strings.
 
 The corpus is divided so that equal strings meet: a string's key is the smallest fingerprint of
-the short grams in it.  Only stretches whose key occurs twice are sent on, and of equal
-stretches a task sends one.
+the grams in it.  Only stretches whose key occurs twice are sent on, and of equal
+stretches a task sends one.  Where a common passage gives very many strings one key, another order of
+fingerprints divides them further.
 """
 
 from __future__ import annotations
@@ -22,23 +23,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.llm.blocks import count_parts, fresh_name
-from tablecraft.llm.words import LETTERS, covered, slices, span_hashes, text_bytes
+from tablecraft.llm.words import LETTERS, covered, mix, slices, span_hashes, text_bytes
+from tablecraft.session import new_run_dir
 from tablecraft.sources.tables import read_table
 
 LENGTH = 400
-GRAM = 16
+GRAM = 64
 PART_BYTES = 5 << 20
+#: Bytes that keys are looked for in, and intervals expanded over, at a time.
+PIECE_BYTES = 512 << 10
+BATCH_BYTES = 1 << 20
+#: Orders of fingerprints that are tried on the strings of one key.
+ORDERS = 8
 COUNTS = ("n_bytes", "n_removed", "n_spans")
-STRETCH = "part int, doc_id long, first long, last long, content binary"
+STRETCH = "key long, doc_id long, first long, last long, content binary"
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one key: (key, text, first start, last start, whether the key's gram repeats inside)."""
-    width = length - GRAM + 1
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, order: int = 0) -> tuple[np.ndarray, ...]:
+    """Runs of string starts with one key: (key, text, first start, last start, whether the key's gram repeats inside).
+
+    Long data is gone through in pieces, so a run may be cut in two.  ``order`` picks one of several orders of fingerprints.
+    """
+    found = []
+    for start in range(0, max(1, len(data)), PIECE_BYTES):
+        piece = data[start : start + PIECE_BYTES + length - 1]
+        key, text, first, last, again = _runs(piece, np.clip(offsets - start, 0, len(piece)), length, order)
+        found.append((key, text, first + start, last + start, again))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int, order: int) -> tuple[np.ndarray, ...]:
+    gram = min(GRAM, 2 * length // 5)
+    width = length - gram + 1
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    at = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(LETTERS[data], at, at + GRAM)
+    at = np.arange(len(data) - gram + 1)
+    grams = span_hashes(LETTERS[data], at, at + gram)
+    if order:
+        grams = mix(grams ^ np.uint64(order))
     least, size = grams, 1
     while size * 2 <= width:
         least, size = np.minimum(least[:-size], least[size:]), size * 2
@@ -66,7 +88,7 @@ def _keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([rows["doc_id"].take(pa.array(text)), pa.array(key), pa.array(1 + again)], ["doc_id", "key", "n"])
 
 
-def _suspects(docs: pa.Table, keys: pa.Table, length: int, parts: int) -> pa.Table:
+def _suspects(docs: pa.Table, keys: pa.Table, length: int) -> pa.Table:
     """Stretches whose key is repeated; equal ones are settled here, and one of them goes on without a place."""
     wanted = np.unique(keys["key"].to_numpy())
     found: dict[bytes, list[tuple[int, int, int, int]]] = {}
@@ -77,14 +99,14 @@ def _suspects(docs: pa.Table, keys: pa.Table, length: int, parts: int) -> pa.Tab
             for k in np.flatnonzero(np.isin(key, wanted)).tolist():
                 start = int(first[k] - offsets[text[k]])
                 content = data[first[k] : last[k] + length].tobytes()
-                found.setdefault(content, []).append((int(key[k]) % parts, rows["doc_id"][int(text[k])].as_py(), start, start + int(last[k] - first[k])))
+                found.setdefault(content, []).append((int(key[k]), rows["doc_id"][int(text[k])].as_py(), start, start + int(last[k] - first[k])))
     out = []
     for content, places in found.items():
         out.append((*places[0], content) if len(places) == 1 else (places[0][0], None, None, None, content))
         out += [(*place, None) for place in places if len(places) > 1]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     columns = list(zip(*out)) or [[]] * 5
-    return pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["part", "doc_id", "first", "last", "content"])
+    return pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["key", "doc_id", "first", "last", "content"])
 
 
 def _intervals(data: np.ndarray, length: int) -> np.ndarray:
@@ -106,31 +128,62 @@ def _intervals(data: np.ndarray, length: int) -> np.ndarray:
     return ids
 
 
-def _repeated(table: pa.Table, length: int, parts: int) -> pa.Table:
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of several spans, and how far each is from its span's end."""
+    heads = np.cumsum(sizes) - sizes
+    within = np.arange(sizes.sum()) - np.repeat(heads, sizes)
+    return within + np.repeat(starts, sizes), np.repeat(sizes, sizes) - within
+
+
+def _mark(again: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, key: np.ndarray, length: int, order: int = 0) -> None:
+    """Set ``again`` where a string in these spans of ``data`` also begins in another place of them.
+
+    Equal strings have one key, so spans are taken key by key, as many at a time as ``BATCH_BYTES`` allow.
+    """
+    by_key = np.argsort(key, kind="stable")
+    starts, sizes, key = starts[by_key], sizes[by_key], key[by_key]
+    ends = np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(key))
+    total, low = np.append(0, np.cumsum(sizes)), 0
+    while low < len(key):
+        fit = np.searchsorted(total[ends], total[low] + BATCH_BYTES, "right")
+        high = int(ends[max(fit - 1, np.searchsorted(ends, low, "right"))])
+        some = slice(low, high)
+        if total[high] - total[low] > BATCH_BYTES and order < ORDERS:
+            found = []
+            for cut in np.array_split(np.arange(low, high), (total[high] - total[low]) // BATCH_BYTES + 1):
+                at, _ = _spread(starts[cut], sizes[cut])
+                new_key, _, first, last, _ = _stretches(data[at], np.append(0, np.cumsum(sizes[cut])), length, order + 1)
+                found.append((at[first], last - first + length, new_key))
+            _mark(again, data, *(np.concatenate(x) for x in zip(*found)), length, order + 1)
+        else:
+            at, left = _spread(starts[some], sizes[some])
+            ids = _intervals(data[at], length)
+            begins = np.flatnonzero(left >= length)
+            own = ids[begins]
+            again[at[begins]] = np.bincount(own)[own] > 1
+        low = high
+
+
+def _repeated(table: pa.Table, length: int) -> pa.Table:
     """Spans of string starts, by document, whose strings begin elsewhere too."""
     settled = table.filter(pc.is_null(table["content"]))
     doc, first, last = ([settled[name].to_numpy()] for name in ("doc_id", "first", "last"))
     rows = table.filter(pc.is_valid(table["content"]))
     if rows.num_rows:
         data, offsets = text_bytes(rows["content"].combine_chunks())
-        ids = _intervals(data, length)
-        counts = np.diff(offsets) - length + 1
-        row = np.repeat(np.arange(len(counts)), counts)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        own = ids[offsets[row] + within]
-        again = np.bincount(own)[own] > 1
-        again &= pc.is_valid(rows["doc_id"]).to_numpy()[row]
-        edge = np.ones(len(row), bool)
-        edge[1:] = ~again[:-1] | (row[1:] != row[:-1])
-        heads = np.flatnonzero(again & edge)
-        stops = np.append(np.flatnonzero(edge | ~again), len(row))
-        tails = stops[np.searchsorted(stops, heads, "right")] - 1
-        doc.append(pc.fill_null(rows["doc_id"], 0).to_numpy()[row[heads]])
-        base = pc.fill_null(rows["first"], 0).to_numpy()[row[heads]]
-        first.append(base + within[heads])
-        last.append(base + within[tails])
+        again = np.zeros(len(data) + 1, bool)
+        _mark(again, data, offsets[:-1], np.diff(offsets), rows["key"].to_numpy(), length)
+        heads = np.flatnonzero(again[:-1] & ~np.append(False, again[:-2]))
+        tails = np.flatnonzero(again[:-1] & ~again[1:])
+        row = np.searchsorted(offsets, heads, "right") - 1
+        placed = pc.is_valid(rows["doc_id"]).to_numpy()[row]
+        heads, tails, row = heads[placed], tails[placed], row[placed]
+        doc.append(pc.fill_null(rows["doc_id"], 0).to_numpy()[row])
+        base = pc.fill_null(rows["first"], 0).to_numpy()[row] - offsets[row]
+        first.append(base + heads)
+        last.append(base + tails)
     doc, first, last = (np.concatenate(x).astype(np.int64) for x in (doc, first, last))
-    return pa.table({"part": pa.array(doc % parts, pa.int32()), "doc_id": doc, "first": first, "last": last})
+    return pa.table({"doc_id": doc, "first": first, "last": last})
 
 
 def _cut(docs: pa.Table, spans: pa.Table, length: int, part: str) -> pa.Table:
@@ -175,16 +228,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.drop(*COUNTS).withColumn("doc_id", F.col("doc_id").cast("long"))
     parts = count_parts(docs, part_bytes=PART_BYTES)
     part = fresh_name(docs, "part")
-    place = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int")
+    dealt = lambda name: F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    keys = texts.mapInArrow(lambda batches: _keys(batches, length), "doc_id long, key long, n long")
+    folder = new_run_dir(docs.sparkSession, "byte-keys")
+    texts.mapInArrow(lambda batches: _keys(batches, length), "doc_id long, key long, n long").write.parquet(folder)
+    keys = docs.sparkSession.read.parquet(folder)
     repeated = keys.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
-    marked = keys.join(repeated, "key").select(place.alias("part"), "key").distinct()
-    suspects = texts.withColumn("part", place).groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(lambda a, b: _suspects(a, b, length, parts), STRETCH)
-    spans = suspects.groupBy("part").applyInArrow(lambda table: _repeated(table, length, parts), "part int, doc_id long, first long, last long")
+    marked = keys.join(repeated, "key").select(dealt("doc_id").alias("part"), "key").distinct()
+    suspects = texts.withColumn("part", dealt("doc_id")).groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(lambda a, b: _suspects(a, b, length), STRETCH)
+    spans = suspects.groupBy(dealt("key")).applyInArrow(lambda table: _repeated(table, length), "doc_id long, first long, last long")
     fields = [T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in docs.schema.fields]
     schema = T.StructType([*fields, *(T.StructField(name, T.LongType()) for name in COUNTS)])
-    return docs.withColumn(part, place).groupBy(part).cogroup(spans.groupBy("part")).applyInArrow(lambda a, b: _cut(a, b, length, part), schema)
+    # rows without an id have no spans and may go anywhere
+    place = F.when(F.col("doc_id").isNull(), dealt("text")).otherwise(dealt("doc_id"))
+    return docs.withColumn(part, place).groupBy(part).cogroup(spans.groupBy(dealt("doc_id"))).applyInArrow(lambda a, b: _cut(a, b, length, part), schema)
 
 
 def run_repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
