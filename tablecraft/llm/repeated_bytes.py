@@ -112,11 +112,12 @@ def _suspects(docs: pa.Table, keys: pa.Table, length: int) -> pa.Table:
 def _intervals(data: np.ndarray, length: int) -> np.ndarray:
     """For each place, the number of its interval of strings of ``length`` bytes.
 
-    Expansion begins with strings of eight bytes.  Intervals of one place stay as they are, since
-    longer strings can't join them.
+    Expansion begins with the fingerprints of strings of a quarter of that.  Intervals of one place stay as
+    they are, since longer strings can't join them.
     """
-    size = 8
-    _, ids, counts = np.unique(np.ndarray(len(data) - size + 1, "<u8", data.tobytes(), 0, (1,)), return_inverse=True, return_counts=True)
+    size = max(1, length // 4)
+    at = np.arange(len(data) - size + 1)
+    _, ids, counts = np.unique(span_hashes(LETTERS[data], at, at + size), return_inverse=True, return_counts=True)
     used, active = len(counts), np.flatnonzero(counts[ids] > 1)
     while size < length:
         step = min(size, length - size)
@@ -164,24 +165,39 @@ def _mark(again: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.nda
         low = high
 
 
+def _matched(low: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and spans that belong together, if row ``i`` has the ``n[i]`` spans from ``low[i]`` on."""
+    row = np.repeat(np.arange(len(n)), n)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+
+
 def _repeated(table: pa.Table, length: int) -> pa.Table:
     """Spans of string starts, by document, whose strings begin elsewhere too."""
     settled = table.filter(pc.is_null(table["content"]))
     doc, first, last = ([settled[name].to_numpy()] for name in ("doc_id", "first", "last"))
     rows = table.filter(pc.is_valid(table["content"]))
     if rows.num_rows:
-        data, offsets = text_bytes(rows["content"].combine_chunks())
+        # stretches that several tasks sent are compared once, and all of their strings are repeated
+        contents = rows["content"].combine_chunks().dictionary_encode()
+        codes = contents.indices.to_numpy()
+        data, offsets = text_bytes(contents.dictionary)
+        key = np.zeros(len(offsets) - 1, np.int64)
+        key[codes] = rows["key"].to_numpy()
         again = np.zeros(len(data) + 1, bool)
-        _mark(again, data, offsets[:-1], np.diff(offsets), rows["key"].to_numpy(), length)
+        _mark(again, data, offsets[:-1], np.diff(offsets), key, length)
+        sent = np.bincount(codes) > 1
+        again[:-1] |= covered(len(data), offsets[:-1][sent], offsets[1:][sent] - length + 1)
         heads = np.flatnonzero(again[:-1] & ~np.append(False, again[:-2]))
         tails = np.flatnonzero(again[:-1] & ~again[1:])
-        row = np.searchsorted(offsets, heads, "right") - 1
-        placed = pc.is_valid(rows["doc_id"]).to_numpy()[row]
-        heads, tails, row = heads[placed], tails[placed], row[placed]
+        of = np.searchsorted(offsets, heads, "right") - 1
+        placed = np.flatnonzero(pc.is_valid(rows["doc_id"]).to_numpy())
+        low = np.searchsorted(of, codes[placed], "left")
+        row, span = _matched(low, np.searchsorted(of, codes[placed], "right") - low)
+        row = placed[row]
         doc.append(pc.fill_null(rows["doc_id"], 0).to_numpy()[row])
-        base = pc.fill_null(rows["first"], 0).to_numpy()[row] - offsets[row]
-        first.append(base + heads)
-        last.append(base + tails)
+        base = pc.fill_null(rows["first"], 0).to_numpy()[row] - offsets[codes[row]]
+        first.append(base + heads[span])
+        last.append(base + tails[span])
     doc, first, last = (np.concatenate(x).astype(np.int64) for x in (doc, first, last))
     return pa.table({"doc_id": doc, "first": first, "last": last})
 
@@ -198,8 +214,7 @@ def _cut(docs: pa.Table, spans: pa.Table, length: int, part: str) -> pa.Table:
             ids = pc.fill_null(rows["doc_id"], np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             low = np.searchsorted(doc, ids, "left")
             n = np.searchsorted(doc, ids, "right") - low
-            text = np.repeat(np.arange(len(ids)), n)
-            span = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+            text, span = _matched(low, n)
             end = offsets[text + 1]
             gone = covered(len(data), np.minimum(offsets[text] + first[span], end), np.minimum(offsets[text] + last[span], end))
             begins = gone.copy()
