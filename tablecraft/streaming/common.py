@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+SNAPSHOT_EVERY = 20
+
 
 def file_stream(spark: SparkSession, landing: str, schema: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,10 +31,14 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return writer.outputMode("append").start()
 
 
-def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-              state_partitions: int | None = None) -> StreamingQuery:
+def changelog(df: DataFrame, folder: str, checkpoint: str, keys: Sequence[str], available_now: bool = True,
+              state_partitions: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Write each micro-batch's updated aggregate rows to ``folder/batch_id=<n>``.
 
+    After every ``snapshot_every`` batches the current row of each key is also written to
+    ``folder-snapshots/batch_id=<n>``, so a reader needs one snapshot and the batches since, however
+    long the stream has run.
+
     A batch replayed after a restart produces the same rows, so a batch folder that is
     already committed (it has its ``_SUCCESS`` marker) is left as it is and the changelog
     never holds a batch twice.  An attempt that failed before committing left only hidden
@@ -40,11 +46,15 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool =
     partitions for a new checkpoint (Spark fixes it at the first start, from
     ``spark.sql.shuffle.partitions``); a restarted stream keeps its original number.
     """
+    values = [c for c in df.columns if c not in keys]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/batch_id={batch_id}"
-        if not _committed(batch.sparkSession, target):
-            batch.write.mode("append").parquet(target)
+        spark = batch.sparkSession
+        if not _committed(spark, f"{folder}/batch_id={batch_id}"):
+            batch.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
+        snapshot = f"{folder}-snapshots/batch_id={batch_id}"
+        if (batch_id + 1) % snapshot_every == 0 and not _committed(spark, snapshot):
+            latest_rows(spark, folder, keys, values).write.mode("append").parquet(snapshot)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -62,18 +72,35 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, available_now: bool =
         spark.conf.set(key, before)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A Hadoop path and the file system that it is on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker, fs = _file_system(spark, f"{path}/_SUCCESS")
     return fs.exists(marker)
 
 
+def current_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The last finished snapshot of a changelog, if there is one, and the finished batches after it."""
+    snapshots, fs = _file_system(spark, f"{folder}-snapshots")
+    numbers = [int(x.getPath().getName().partition("=")[2]) for x in fs.listStatus(snapshots)] if fs.exists(snapshots) else []
+    last = max((n for n in numbers if _committed(spark, f"{folder}-snapshots/batch_id={n}")), default=-1)
+    found = [f"{folder}-snapshots/batch_id={last}"] if last >= 0 else []
+    while _committed(spark, f"{folder}/batch_id={last + 1}"):
+        last += 1
+        found.append(f"{folder}/batch_id={last}")
+    return found
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current aggregate: for each key, the values written by the latest batch."""
-    log = spark.read.parquet(folder)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    number = F.regexp_extract("_metadata.file_path", "batch_id=([0-9]+)/[^/]*$", 1).cast("bigint")
+    log = spark.read.parquet(*current_folders(spark, folder)).select(*keys, *values, number.alias("_batch"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 

@@ -30,7 +30,7 @@ def product_sales_stream(spark: SparkSession, landing: str, folder: str, checkpo
                          fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Keep units sold per (province, product) current; every row counts, late ones too."""
     return changelog(product_sales(file_stream(spark, landing, PURCHASE_SCHEMA, fmt)), folder, checkpoint,
-                     state_partitions=state_partitions)
+                     ["province", "product"], state_partitions=state_partitions)
 
 
 def top_products_result(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -51,7 +51,7 @@ def hourly_sales_stream(spark: SparkSession, landing: str, folder: str, checkpoi
     hour_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3600000))
     hourly = sales.groupBy("province", utc_wall_clock(hour_ms).alias("window_start")).agg(
         F.count(F.lit(1)).alias("units"))
-    return changelog(hourly, folder, checkpoint, state_partitions=state_partitions)
+    return changelog(hourly, folder, checkpoint, ["province", "window_start"], state_partitions=state_partitions)
 
 
 def hourly_sales_result(spark: SparkSession, folder: str) -> DataFrame:

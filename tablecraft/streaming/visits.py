@@ -35,7 +35,7 @@ def daily_visits_stream(spark: SparkSession, landing: str, folder: str, checkpoi
     """
     typed = typed_visits(file_stream(spark, landing, VISIT_SCHEMA, fmt)).filter("valid")
     counts = typed.groupBy("userid", "visit_day").agg(F.count(F.lit(1)).alias("day_visit_cnt"))
-    return changelog(counts, folder, checkpoint, state_partitions=state_partitions)
+    return changelog(counts, folder, checkpoint, ["userid", "visit_day"], state_partitions=state_partitions)
 
 
 def daily_visits_result(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,28 @@ def test_hourly_windows_are_utc_whatever_the_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [("11", dt.datetime(2024, 2, 29, 5, 0), 1), ("11", dt.datetime(2024, 3, 1, 5, 0), 2)]
+
+
+def test_results_read_one_snapshot_and_the_batches_since(spark, tmp_path):
+    landing, folder, checkpoint = (str(tmp_path / n) for n in ("in", "counts", "cp"))
+    # made-up visits, one file a batch; user "u0" is only in the first one, and the stream restarts each time
+    for k in range(8):
+        _arrive(spark, landing, [(f"u{min(k, 1)}", "a", "2022/01/01"), ("v", "a", "2022/01/02")])
+        typed = vs.typed_visits(common.file_stream(spark, landing, VISIT_SCHEMA)).groupBy("userid").count()
+        common.finish([common.changelog(typed, folder, checkpoint, ["userid"], state_partitions=2, snapshot_every=3)])
+        found = {r.userid: r["count"] for r in common.latest_rows(spark, folder, ["userid"], ["count"]).collect()}
+        assert found == {"u0": 1, "v": k + 1} | ({"u1": k} if k else {})
+    names = [x.removeprefix(folder) for x in common.current_folders(spark, folder)]
+    assert names == ["-snapshots/batch_id=5", "/batch_id=6", "/batch_id=7"]
+
+
+def test_usage_batches_add_few_files_a_day(spark, tmp_path):
+    from tablecraft.plans.usage import RAW_USAGE_SCHEMA
+    from tablecraft.streaming.usage import usage_partition_stream
+
+    landing, table, quarantine, checkpoint = (str(tmp_path / n) for n in ("in", "usage", "bad", "cp"))
+    rows = [(f"{k:04d}", f"2026010{1 + k % 2}", "m", 20, 1.0) for k in range(400)]
+    spark.createDataFrame(rows, RAW_USAGE_SCHEMA).repartition(16).write.parquet(landing)
+    common.finish(usage_partition_stream(spark, landing, table, quarantine, checkpoint, files_per_day=2))
+    stored = spark.read.parquet(table)
+    assert stored.count() == 400 and len(stored.inputFiles()) <= 4
