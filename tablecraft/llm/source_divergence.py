@@ -148,8 +148,10 @@ def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _share(count: Column | int, total: str, kept: str) -> Column:
     """The smoothed share of a term in parts of ``SCALE``, as a whole number from 1."""
-    exact = lambda x: (F.lit(x) if isinstance(x, int) else x).cast("decimal(20,0)")
-    return 1 + F.call_function("div", exact(SCALE) * (exact(count) + 1), exact(F.col(total)) + exact(F.col(kept)))
+    above, below = (F.lit(count) if isinstance(count, int) else count) + F.lit(1).cast("long"), F.col(total) + F.col(kept)
+    # decimals hold the product for any count, and 64 bits for nearly all at a fraction of the cost
+    exact = F.call_function("div", F.lit(SCALE).cast("decimal(18,0)") * above.cast("decimal(20,0)"), below.cast("decimal(20,0)"))
+    return 1 + F.when(above <= (1 << 63) // SCALE - 1, F.call_function("div", F.lit(SCALE).cast("long") * above, below)).otherwise(exact)
 
 
 def _gap(p: str, q: str) -> Column:

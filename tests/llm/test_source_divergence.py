@@ -71,3 +71,9 @@ def test_repeated_rows_and_other_columns(spark):
     assert audited(spark, rows) == plain(rows)
     docs = spark.createDataFrame([(*row, 1, "x", 2) for row in rows], "doc_id long, text string, lang string, source string, n int, chunk string, `a.b` int")
     assert sorted(map(tuple, s.audit_sources(docs).collect())) == plain(rows)
+
+
+def test_shares_of_very_large_counts(spark):
+    counts = [0, 9_223_372_034, 9_223_372_035, 9_223_372_036, 3 * 10**12]
+    rows = spark.createDataFrame([(n, 10**13, 7) for n in counts], "n long, total long, terms long")
+    assert [r[0] for r in rows.select(s._share(s.F.col("n"), "total", "terms")).collect()] == [1 + 10**9 * (n + 1) // (10**13 + 7) for n in counts]
