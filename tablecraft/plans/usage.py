@@ -554,6 +554,89 @@ def run_player_return_days(spark: SparkSession, root: str) -> DataFrame:
     return player_return_days(usage_rows(read_table(spark, root, "game_usage_raw")))
 
 
+USAGE_STREAKS_SQL = f"""
+WITH d AS ({_PLAY_DAYS_SQL}),
+r AS (SELECT user_id, count(*) AS n, max(day) AS streak_end
+      FROM (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run FROM d)
+      GROUP BY user_id, run)
+SELECT u.user_id, CAST(coalesce(max(r.n), 0) AS INTEGER) AS longest_streak,
+       arg_max(r.streak_end, r.n * 1000000 + date_diff('day', DATE '1970-01-01', r.streak_end)) AS streak_end
+FROM (SELECT DISTINCT user_id FROM ({USAGE_SQL})) u LEFT JOIN r USING (user_id) GROUP BY u.user_id
+"""
+
+
+def usage_streaks(usage: DataFrame) -> DataFrame:
+    """Per player, the longest run of consecutive days with play time and its last day, the latest run among equals.
+
+    As for returning players, each player's distinct play days are one small set after a single
+    shuffle; the runs are found by going through it in order.
+    """
+    day = F.datediff(parse_compact_day("p_date"), F.lit("1970-01-01").cast("date"))
+    days = usage.groupBy("user_id").agg(F.sort_array(F.collect_set(F.when(F.col("duration") > 0, day))).alias("_days"))
+    none = F.lit(None).cast("int")
+    start = F.struct(none.alias("last"), F.lit(0).alias("run"), F.lit(0).alias("longest"), none.alias("end"))
+
+    def follow(runs: F.Column, x: F.Column) -> F.Column:
+        run = F.when(x == runs["last"] + 1, runs["run"] + 1).otherwise(1)
+        longer = run >= runs["longest"]
+        return F.struct(x.alias("last"), run.alias("run"), F.when(longer, run).otherwise(runs["longest"]).alias("longest"),
+                        F.when(longer, x).otherwise(runs["end"]).alias("end"))
+
+    runs = days.select("user_id", F.aggregate("_days", start, follow).alias("_r"))
+    return runs.select("user_id", F.col("_r.longest").alias("longest_streak"),
+                       F.date_add(F.lit("1970-01-01").cast("date"), F.col("_r.end")).alias("streak_end"))
+
+
+def run_usage_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return usage_streaks(usage_rows(read_table(spark, root, "game_usage_raw")))
+
+
+# ---------------------------------------------------------------- chosen settings
+
+PLAYER_SETTINGS_REPORT_SQL = f"""
+WITH s AS (SELECT trim(user_id) AS player, arg_max(coalesce(settings, ''), record_id) AS t FROM player_settings GROUP BY 1),
+p AS (SELECT player, unnest(l) AS piece, unnest(generate_series(1, len(l))) AS pos
+      FROM (SELECT player, list_filter(list_transform(string_split(t, ','), lambda x: trim(x)), lambda x: x <> '') AS l FROM s)),
+k AS (SELECT player, lower(string_split(piece, ':')[1]) AS setting, pos,
+             CASE WHEN contains(piece, ':') THEN substr(piece, instr(piece, ':') + 1) END AS value FROM p),
+l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY player, setting ORDER BY pos DESC) = 1),
+h AS (SELECT trim(user_id) AS player, sum(duration) AS hours FROM ({USAGE_SQL}) WHERE duration > 0 GROUP BY 1)
+SELECT setting, value, count(*) AS players, coalesce(sum(hours), 0) AS hours, coalesce(sum(hours), 0) / count(*) AS hours_per_player
+FROM l LEFT JOIN h USING (player) GROUP BY setting, value
+"""
+
+
+def last_settings(text: F.Column) -> F.Column:
+    """The ``setting, value`` pairs of 'k:v,k:v' text, where a setting given twice has its last value.
+
+    Names are in lower case and values as they stand; the value is NULL in a piece without ':'.
+    """
+    pieces = F.filter(F.transform(F.split(text, ",", -1), lambda x: F.trim(x)), lambda x: x != "")
+    pairs = F.transform(pieces, lambda x: F.struct(
+        F.lower(F.substring_index(x, ":", 1)).alias("setting"),
+        F.when(x.contains(":"), F.regexp_replace(x, "(?s)^[^:]*:", "")).alias("value")))
+    names = F.transform(pairs, lambda x: x["setting"])
+    return F.filter(pairs, lambda x, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), x["setting"]))
+
+
+def player_settings_report(settings: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per setting and value, the players who have it and the hours that they played.
+
+    A player's latest record counts, also when it is empty.  Hours are summed per player before the join.
+    """
+    latest = settings.groupBy(F.trim("user_id").alias("_player")).agg(F.max_by("settings", "record_id").alias("_text"))
+    chosen = latest.select("_player", F.inline(last_settings(F.col("_text"))))
+    hours = usage.filter(F.col("duration") > 0).groupBy(F.trim("user_id").alias("_player")).agg(F.sum("duration").alias("_hours"))
+    report = chosen.join(hours, "_player", "left").groupBy("setting", "value").agg(
+        F.count(F.lit(1)).alias("players"), F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("hours"))
+    return report.withColumn("hours_per_player", F.col("hours") / F.col("players"))
+
+
+def run_player_settings_report(spark: SparkSession, root: str) -> DataFrame:
+    return player_settings_report(read_table(spark, root, "player_settings"),
+                                  usage_rows(read_table(spark, root, "game_usage_raw")))
+
+
 # ---------------------------------------------------------------- quick looks and sketches
 
 USAGE_RECORDS_BY_AGE_SQL = f"""

@@ -435,6 +435,34 @@ def run_shop_shared_visitors(spark: SparkSession, root: str) -> DataFrame:
     return shop_shared_visitors(read_table(spark, root, "visit_log"))
 
 
+SHOP_MONTHLY_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT shop, userid, date_trunc('month', visit_day)::DATE AS month FROM ({_VALID_VISITS_SQL}))
+SELECT a.shop, strftime(a.month, '%Y-%m') AS month, count(*) AS visitors, count(b.userid) AS retained,
+       count(b.userid) / count(*) AS retention_rate
+FROM m a LEFT JOIN m b ON b.shop IS NOT DISTINCT FROM a.shop AND b.userid = a.userid AND b.month = a.month + INTERVAL 1 MONTH
+GROUP BY a.shop, a.month
+"""
+
+
+def shop_monthly_retention(visits: DataFrame) -> DataFrame:
+    """Per shop and month, its visitors and how many of them came back to it in the next month.
+
+    The months of a visitor in a shop are one set, bounded by the calendar, in which the next
+    month is looked up, so the visits are neither joined with themselves nor shuffled twice.
+    """
+    month = F.year("visit_day") * 12 + F.month("visit_day") - 1
+    months = valid_visits(visits).groupBy("shop", "userid").agg(F.collect_set(month).alias("_months"))
+    seen = months.select("shop", "_months", F.explode("_months").alias("_month"))
+    counts = seen.groupBy("shop", "_month").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if(F.array_contains("_months", F.col("_month") + 1)).alias("retained"))
+    name = F.date_format(F.make_date(F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return counts.select("shop", name.alias("month"), "visitors", "retained", (F.col("retained") / F.col("visitors")).alias("retention_rate"))
+
+
+def run_shop_monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return shop_monthly_retention(read_table(spark, root, "visit_log"))
+
+
 # ---------------------------------------------------------------- the visit job
 
 VISIT_ANALYSIS_JOB_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "visit_log videos creators game_usage_raw user_city bank_customers payment_lines integer_lines "
-    "purchase_log employees exam_scores movie_genres customer supplier part orders lineitem events documents"
+    "purchase_log employees exam_scores movie_genres player_settings customer supplier part orders lineitem events documents"
 ).split()
 
 

@@ -22,6 +22,8 @@ CASES = [
     (u.run_game_usage_job, u.GAME_USAGE_JOB_SQL),
     (u.run_player_summary_refresh, u.PLAYER_SUMMARY_REFRESH_SQL),
     (u.run_player_return_days, u.PLAYER_RETURN_DAYS_SQL),
+    (u.run_usage_streaks, u.USAGE_STREAKS_SQL),
+    (u.run_player_settings_report, u.PLAYER_SETTINGS_REPORT_SQL),
 ]
 
 
@@ -131,3 +133,22 @@ def test_return_days_move_each_player_once(spark, sf001):
     plan = u.player_return_days(u.usage_rows(u.read_table(spark, sf001, "game_usage_raw")))._jdf.queryExecution().executedPlan()
     shuffles = [line for line in plan.toString().splitlines() if "Exchange hashpartitioning(user_id" in line]
     assert len(shuffles) == 1 and "Join" not in plan.toString()
+
+
+def test_longest_run_of_play_days(spark):
+    # made-up play days: runs over a month's end, two equally long runs, a day without play time inside a run
+    days = {"a": ["20260130", "20260131", "20260201", "20260301"], "b": ["20260101", "20260102", "20260105", "20260106", "20260106"],
+            "c": ["20260101", "20260103"], "d": []}
+    rows = [(user, day, "m", 20, 1.0) for user, found in days.items() for day in found]
+    rows += [("c", "20260102", "m", 20, 0.0), ("d", "20260102", "m", 20, None), ("d", "20260103", "m", 20, -1.0)]
+    found = {r.user_id: (r.longest_streak, r.streak_end and str(r.streak_end)) for r in u.usage_streaks(spark.createDataFrame(rows, USAGE)).collect()}
+    assert found == {"a": (3, "2026-02-01"), "b": (2, "2026-01-06"), "c": (1, "2026-01-03"), "d": (0, None)}
+
+
+def test_settings_of_the_latest_record(spark):
+    # made-up settings text: repeated and upper-cased names, a second ':', pieces without value, an empty latest record
+    records = [(1, "p", "old:1"), (2, " p ", "A:1, a:2,b:08:30,flag,,c: x ,:v"), (3, "q", "a:2"), (4, "r", "a:2"), (5, "r", None)]
+    settings = spark.createDataFrame(records, "record_id bigint, user_id string, settings string")
+    usage = spark.createDataFrame([("p", "20260101", "m", 9, 1.5), ("p ", "20260101", "m", 9, 1.5), ("p", "20260102", "m", 9, -1.0)], USAGE)
+    found = {tuple(r) for r in u.player_settings_report(settings, usage).collect()}
+    assert found == {("a", "2", 2, 3.0, 1.5), ("b", "08:30", 1, 3.0, 3.0), ("flag", None, 1, 3.0, 3.0), ("c", " x", 1, 3.0, 3.0), ("", "v", 1, 3.0, 3.0)}

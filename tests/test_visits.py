@@ -19,6 +19,7 @@ CASES = [
     (v.run_visit_sessions, v.VISIT_SESSIONS_SQL),
     (v.run_visit_analysis_job, v.VISIT_ANALYSIS_JOB_SQL),
     (v.run_shop_shared_visitors, v.SHOP_SHARED_VISITORS_SQL),
+    (v.run_shop_monthly_retention, v.SHOP_MONTHLY_RETENTION_SQL),
 ]
 
 
@@ -113,3 +114,12 @@ def test_shared_visitors_in_pieces(spark, piece):
                 for a, b in combinations(sorted(shops, key=str.encode), 2)}
     found = v.shop_shared_visitors(spark.createDataFrame(rows, v.VISIT_SCHEMA), piece).collect()
     assert len(found) == len(expected) and {(r.shop_a, r.shop_b): (r.shared_visitors, r.similarity) for r in found} == expected
+
+
+def test_visitors_retained_in_the_next_month(spark):
+    # made-up visits: a return over the year's end, one after a skipped month, one to another shop, one in a missing shop
+    rows = [("u", "a", "2022/12/31"), ("u", "a", "2023/01/01"), ("u", "a", "2023-1-31"), ("v", "a", "2022/12/1"), ("v", "a", "2023/02/01"),
+            ("v", "b", "2023/01/01"), ("w", None, "2022/01/05"), ("w", None, "2022/02/05"), (None, "a", "2022/12/01"), ("x", "a", "junk")]
+    found = {tuple(r) for r in v.shop_monthly_retention(spark.createDataFrame(rows, v.VISIT_SCHEMA)).collect()}
+    assert found == {("a", "2022-12", 2, 1, 0.5), ("a", "2023-01", 1, 0, 0.0), ("a", "2023-02", 1, 0, 0.0), ("b", "2023-01", 1, 0, 0.0),
+                     (None, "2022-01", 1, 1, 1.0), (None, "2022-02", 1, 0, 0.0)}
