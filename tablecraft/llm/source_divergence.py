@@ -27,7 +27,7 @@ from tablecraft.sources.tables import read_table
 SCALE = 1_000_000_000
 TOP_TERMS = 200
 SLICE_BYTES = 4 << 20
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 HELD_ROWS = 1_000_000
 
 #: Everything but ASCII letters and characters beyond ASCII separates terms.
