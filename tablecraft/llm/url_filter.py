@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.blocks import fresh_name
 from tablecraft.llm.components import connected_components
 from tablecraft.sources.tables import read_table
 
@@ -73,14 +74,17 @@ def resolve(target: Column, url: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) for each canonical link and immediate refresh in the pages' heads."""
-    canonical = F.regexp_extract("html", "(?i)<link\\b[^>]*\\brel=[\"']?canonical\\b[^>]*>", 0)
-    refresh = F.regexp_extract("html", "(?i)<meta\\b[^>]*\\bhttp-equiv=[\"']?refresh\\b[^>]*>", 0)
+    """(url, target) for each canonical link and refresh without delay in the pages; those in comments don't count."""
+    shown = F.when(F.contains("html", F.lit("<!--")), F.regexp_replace("html", "(?s)<!--.*?(-->|\\z)", "")).otherwise(F.col("html"))
+    word = "(?<![\\w-])canonical(?![\\w-])"
+    canonical = F.regexp_extract(shown, f"(?i)<link\\b[^>]*\\brel=(\"[^\">]*{word}|'[^'>]*{word}|{word})[^>]*>", 0)
+    refresh = F.regexp_extract(shown, "(?i)<meta\\b[^>]*\\bhttp-equiv=[\"']?refresh\\b[^>]*>", 0)
     found = pages.select("url", F.explode(F.array(
         F.regexp_extract(canonical, "(?i)\\bhref=[\"']?([^\"'\\s>]+)", 1),
-        F.regexp_extract(refresh, "(?i)\\burl=[\"']?([^\"'\\s>]+)", 1),
+        F.regexp_extract(refresh, "(?i)\\bcontent=[\"']?\\s*0*(?:\\.[0-9]*)?\\s*[;,]\\s*url=[\"']?([^\"'\\s>]+)", 1),
     )).alias("target")).where("target != '' and url is not null")
-    return found.select("url", resolve(F.col("target"), F.col("url")).alias("target")).where("target is not null")
+    target = F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
+    return found.select("url", resolve(target, F.col("url")).alias("target")).where("target is not null")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -91,21 +95,22 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     one is blocked, else allow.  A url that is null or has no ``://`` has no other address and is allowed.  Repeated rows are judged alike.
     """
     pages = pages.drop(*RESULTS)
+    own, place, group, shared = (fresh_name(pages, name) for name in ("_own", "_address", "_group", "_shared"))
     linked = page_links(pages)
     links = linked.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
-    found = connected_components(links).withColumnRenamed("node", "_address").withColumnRenamed("component", "_group")
+    found = connected_components(links).withColumnRenamed("node", place).withColumnRenamed("component", group)
 
     host, path = split_url(F.col("url"))
     judged = pages.drop("html").withColumn("host", host).withColumn("path", path)
     rule, verdict = match_rule(F.col("host"), F.col("path"), rules)
-    judged = judged.withColumn("rule", rule).withColumn("_own", verdict).withColumn("_address", F.when(F.col("host") != "", address(F.col("url"))))
-    judged = judged.join(found, "_address", "left").withColumn("_group", F.coalesce("_group", "_address"))
+    judged = judged.withColumn("rule", rule).withColumn(own, verdict).withColumn(place, F.when(F.col("host") != "", address(F.col("url"))))
+    judged = judged.join(found, place, "left").withColumn(group, F.coalesce(group, place))
     _, said = match_rule(*split_url(F.col("target")), rules)
-    targets = linked.select(address(F.col("target")).alias("_address"), said.alias("_own")).where("_own is not null").distinct()
-    targets = targets.join(found, "_address", "left").select(F.coalesce("_group", "_address").alias("_group"), "_own")
-    shared = judged.where("_own is not null").select("_group", "_own").union(targets).groupBy("_group").agg(F.min("_own").alias("_shared"))
-    out = judged.join(shared, "_group", "left").withColumn("verdict", F.coalesce("_own", "_shared", F.lit("allow")))
-    return out.drop("_group", "_address", "_own", "_shared")
+    targets = linked.select(address(F.col("target")).alias(place), said.alias(own)).where(F.col(own).isNotNull()).distinct()
+    targets = targets.join(found, place, "left").select(F.coalesce(group, place).alias(group), own)
+    said_of = judged.where(F.col(own).isNotNull()).select(group, own).union(targets).groupBy(group).agg(F.min(own).alias(shared))
+    out = judged.join(said_of, group, "left").withColumn("verdict", F.coalesce(own, shared, F.lit("allow")))
+    return out.drop(own, place, group, shared)
 
 
 def run_url_filter(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,22 @@ def test_targets_that_are_no_rows(spark):
     assert {r.url: r.verdict for r in judge_urls(pages).collect()} == {url: verdict for url, _, verdict in rows}
 
 
+def test_how_pages_write_their_links(spark):
+    """Pages are made up for the test; only those that really lead to a blocked address are blocked."""
+    goal = "https://b.com/de/5?a=1&b=2"
+    pages = {
+        "amp": '<link rel="canonical" href="https://b.com/de/5?a=1&amp;b=2">', "words": f'<LINK href={goal} rel="nofollow canonical">',
+        "bare": f"<link rel=canonical href='{goal}'>", "comment": f'<!-- <link rel="canonical" href="{goal}"> --><p>',
+        "open comment": f'<!-- <link rel="canonical" href="{goal}">', "other word": f'<link rel="non-canonical" href="{goal}">',
+        "now": f"""<meta http-equiv="refresh" content="0;URL='{goal}'">""", "soon": f'<meta content="0.5; url={goal}" http-equiv=refresh>',
+        "late": f'<meta http-equiv="refresh" content="600; url={goal}">', "after a comment": f'<!-- x --><link rel="canonical" href="{goal}">',
+    }
+    rows = [(f"https://{k}.net/", html, name, 1, 2, 3, 4) for k, (name, html) in enumerate(pages.items())]
+    found = judge_urls(spark.createDataFrame(rows, "url string, html string, name string, _group int, _shared int, _own int, _address int")).collect()
+    assert {r.name for r in found if r.verdict == "block"} == {"amp", "words", "bare", "now", "soon", "after a comment"}
+    assert {(r._group, r._shared, r._own, r._address) for r in found} == {(1, 2, 3, 4)}
+
+
 def test_relative_targets(spark):
     """Addresses are made up for the test."""
     urls = ["https://a.net", "http://a.net/x/y?q=/1#f", "https://a.net/x/"]
