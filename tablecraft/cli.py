@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import bank, staff, textjobs, upkeep, usage, videos, visits, warehouse
+from tablecraft.plans import backup, bank, profile, staff, textjobs, upkeep, usage, videos, visits, warehouse
 
-MODULES = (visits, videos, usage, bank, staff, textjobs, warehouse, upkeep)
+MODULES = (visits, videos, usage, bank, staff, textjobs, warehouse, upkeep, profile, backup)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -233,3 +233,58 @@ def bank_subscription_rates(customers: DataFrame, columns: list[str] | None = No
 
 def run_bank_subscription_rates(spark: SparkSession, root: str) -> DataFrame:
     return bank_subscription_rates(read_table(spark, root, "bank_customers"))
+
+
+# ---------------------------------------------------------------- customer segments
+
+SEGMENT_COLUMNS = ["age", "balance", "duration", "campaign", "previous"]
+
+
+def segment_customers(customers: DataFrame, segments: int = 5, columns: list[str] | None = None, starts: int = 8) -> DataFrame:
+    """Every customer with a ``segment`` from 1 to ``segments``, so that customers of a segment are alike in ``columns``.
+
+    K-means on columns scaled to mean 0 and deviation 1 (0 where all values are equal).  Equal customers are one
+    weighted point.  Clustering can end in a poor grouping, so it runs from several starts, and the one with the
+    least squared distances is used.  Customers with NULL in a column have no segment, and are not learned from.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    ensure_checkpoint_dir(customers.sparkSession)
+    columns = columns or SEGMENT_COLUMNS
+    points = customers.select(*columns).dropna().groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")).checkpoint(eager=True)
+    weight, total = F.col("_weight"), F.sum("_weight")
+    means = points.agg(*[(F.sum(F.col(c) * weight) / total).alias(c) for c in columns]).first()
+    if means[0] is None:
+        return customers.withColumn("segment", F.lit(None).cast("int"))
+    deviations = points.agg(*[F.sqrt(F.sum((F.col(c) - means[c]) ** 2 * weight) / total).alias(c) for c in columns]).first()
+    scaled = {c: (F.col(c) - means[c]) / deviations[c] if deviations[c] else F.col(c) * 0.0 for c in columns}
+
+    vectors = VectorAssembler(inputCols=columns, outputCol="_point").transform(
+        points.select("_weight", *[scaled[c].alias(c) for c in columns])).select("_point", "_weight").checkpoint(eager=True)
+    if vectors.count() <= segments:
+        centres = [r[0] for r in vectors.collect()]
+    else:
+        # random starts are as many different points as there are segments, which k-means|| doesn't promise
+        fits = [KMeans(k=segments, featuresCol="_point", weightCol="_weight", maxIter=100, tol=1e-5, seed=seed, initMode="random").fit(vectors)
+                for seed in range(starts)]
+        best = min(fits, key=lambda fit: (-sum(size > 0 for size in fit.summary.clusterSizes), fit.summary.trainingCost))
+        centres = best.clusterCenters()
+
+    distances = F.array(*[sum((scaled[c] - float(x)) ** 2 for c, x in zip(columns, centre)) for centre in centres])
+    return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
+
+
+def segment_report(segmented: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per segment, its customers, the mean of each profile column and the share of subscribers."""
+    means = [F.avg(c).alias(f"avg_{c}") for c in columns or SEGMENT_COLUMNS]
+    subscribed = F.avg(F.coalesce(F.col("y") == "yes", F.lit(False)).cast("int")).alias("subscription_rate")
+    return segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), *means, subscribed).orderBy("segment")
+
+
+def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Group customers into five segments and log a description of each."""
+    segmented = segment_customers(read_table(spark, root, "bank_customers"))
+    for row in segment_report(segmented).collect():
+        log.info("customer segment: %s", row.asDict())
+    return segmented.select(*SEGMENT_COLUMNS, "segment")
