@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.blocks import fresh_name
 from tablecraft.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -103,10 +104,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each row of ``docs`` with ``n_words``, ``n_hit``, ``n_items`` and ``item_ids``, in place of columns with these names."""
-    docs = docs.drop(*RESULTS, "text_key")
-    hits = find_contamination(docs, benchmark)
+    docs = docs.drop(*RESULTS)
+    key = fresh_name(docs, "text_key")
+    hits = find_contamination(docs, benchmark).withColumnRenamed("text_key", key)
     counted = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
-    joined = counted.withColumn("text_key", F.sha2("text", 256)).join(hits, "text_key", "left").drop("text_key")
+    joined = counted.withColumn(key, F.sha2("text", 256)).join(hits, key, "left").drop(key)
     return joined.withColumns(
         {"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "n_items": F.coalesce("n_items", F.lit(0).cast("long")), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))}
     )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.neighbourhoods import PartTree, content_keys
+from tablecraft.llm.neighbourhoods import LEAVES, PartTree, content_keys
 from tablecraft.llm.words import Words, mix, slices
 from tablecraft.sources.tables import read_table
 
@@ -31,7 +31,7 @@ KNOWN_WORDS = 1_500_000
 LOT = 500
 SHARD_BYTES = 8 << 20
 INDEX_TOKENS = 1 << 20
-#: Texts that the division into shards is learnt from: so many for each shard, and at least so many in all.
+#: Texts that the division into shards is learnt from: so many for each leaf of its tree, and at least so many in all.
 SHARD_SAMPLE, LEAST_SAMPLE = 16, 2000
 K1, B = 1.2, 0.75
 
@@ -225,12 +225,12 @@ def _pack(table: pa.Table, with_ids: bool) -> pa.Table:
 
 
 def _learn_shards(docs: DataFrame, tokenizer: str) -> PartTree:
-    """How to divide the rests of ``docs`` into shards, learnt from a sample of them."""
+    """How to divide the rests of ``docs`` into shards, learnt from about 4,096 of them at most, however many there are."""
     size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     shards = max(1, math.ceil((size or 0) / SHARD_BYTES))
     if shards == 1:
         return PartTree([], np.zeros(0), 1)
-    share = max(LEAST_SAMPLE, SHARD_SAMPLE * shards) / rows
+    share = max(LEAST_SAMPLE, SHARD_SAMPLE * min(shards, LEAVES)) / rows
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     found = some.mapInArrow(lambda batches: _rests(batches, tokenizer), "doc_id long, ids binary").toArrow().sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     texts = [np.frombuffer(x, "<u4") for x in found["ids"].to_pylist()]

@@ -16,7 +16,7 @@ from tablecraft.sources.tables import read_table
 
 
 class Rule(NamedTuple):
-    """``low <= measure / per <= high``; a bound of None is open, and a rule holds where ``per`` is 0."""
+    """``low <= measure / per <= high``; a bound of None is open, and a rule holds where ``per`` is 0 or the measure is null."""
 
     measure: str
     per: str
@@ -37,13 +37,13 @@ MAX_REPEATED_PERCENT = 50
 BLANKS = "[\\x09-\\x0D\\x20]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the be to of and that have with in is it for on as at by this or are from "
-    "der die das und ist nicht mit von den ein eine zu auf im für "
-    "le la les des et est une un du dans que pour qui de sur "
-    "el los las y en es por con para una del se no su"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the be to of and that have with in is it for on as at by this or are from",
+    "de": "der die das und ist nicht mit von den ein eine zu auf im für",
+    "fr": "le la les des et est une un du dans que pour qui de sur",
+    "es": "el los las y en es por con para una del se no su",
+}
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
 
@@ -77,9 +77,21 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """False for rows whose ``lang``, such as ``sv`` or ``pt-BR``, is a language without a list of stop words."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    language = F.regexp_extract(F.lower(F.col("lang").cast("string")), "^[a-z]*", 0)
+    return F.coalesce(language.isin("", *STOP_WORDS), F.lit(True))
+
+
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the columns named in ``MEASURES``, in place of columns with these names; a null text counts as empty."""
+    """Add the columns named in ``MEASURES``, in place of columns with these names; a null text counts as empty.
+
+    Stop words of all lists are counted; ``n_stop_words`` is null where ``lang`` names a language without one.
+    """
     docs = docs.drop(*MEASURES)
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x09-\\x0D\\x20]"))
     measured = lambda words, lines: F.struct(
@@ -88,7 +100,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(_has_stop_words(docs), F.size(F.filter(words, lambda word: F.lower(word).isin(stop_words)))).cast("long").alias("n_stop_words"),
         _repeated_words(words).alias("n_repeat_words"),
     )
     words = F.array_remove(F.split(text, BLANKS), "")
@@ -103,9 +115,9 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     for rule in rules:
         value, per = F.col(rule.measure), F.col(rule.per)
         if rule.low is not None:
-            checks.append((per == 0) | (value >= rule.low * per))
+            checks.append(value.isNull() | (per == 0) | (value >= rule.low * per))
         if rule.high is not None:
-            checks.append((per == 0) | (value <= rule.high * per))
+            checks.append(value.isNull() | (per == 0) | (value <= rule.high * per))
     return reduce(lambda a, b: a & b, checks, F.lit(True))
 
 
@@ -124,5 +136,5 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
-    judged = judge_quality(read_table(spark, root, "documents").select("doc_id", "text"))
+    judged = judge_quality(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.llm.blocks import fresh_name
 from tablecraft.llm.url_filter import address
 
 #: Headers that a not-modified answer may renew.
@@ -51,18 +52,19 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     stay as they are, with ``resolved`` false.  Other columns are kept, but for those with the results' names.
     """
     captures = captures.drop("source_id", "resolved")
+    source = fresh_name(captures, "_source")
     found = _latest_full(captures)
-    sources = captures.where("status = 200").select(F.col("record_id").alias("source_id"), F.struct("headers", "content").alias("_source"))
+    sources = captures.where("status = 200").select(F.col("record_id").alias("source_id"), F.struct("headers", "content").alias(source))
     # Only revisits are joined, so each response's content is shuffled once at most.
     revisits = captures.where("status = 304").join(found, "record_id", "left")
     joined = revisits.where("source_id is not null").join(sources, "source_id")
     for others in (revisits.where("source_id is null"), captures.where("not status <=> 304")):
         joined = joined.unionByName(others, allowMissingColumns=True)
     none = F.create_map().cast("map<string,string>")
-    own, other = F.coalesce("headers", none), F.coalesce("_source.headers", none)
+    own, other = F.coalesce("headers", none), F.coalesce(F.col(source)["headers"], none)
     taken = F.coalesce(F.col("source_id").isNotNull() & _agree(own, other), F.lit(False))
     renewed = F.map_filter(own, lambda name, _: name.isin(*RENEWED))
     merged = F.map_concat(F.map_filter(other, lambda name, _: ~F.array_contains(F.map_keys(renewed), name)), renewed)
     return joined.withColumns(
-        {"resolved": taken, "headers": F.when(taken, merged).otherwise(F.col("headers")), "content": F.when(taken, F.col("_source.content")).otherwise(F.col("content")), "source_id": F.when(taken, F.col("source_id"))}
-    ).select(*captures.columns, "source_id", "resolved")
+        {"resolved": taken, "headers": F.when(taken, merged).otherwise(F.col("headers")), "content": F.when(taken, F.col(source)["content"]).otherwise(F.col("content")), "source_id": F.when(taken, F.col("source_id"))}
+    ).select(*[f"`{name}`" for name in captures.columns], "source_id", "resolved")

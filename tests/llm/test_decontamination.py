@@ -52,7 +52,7 @@ def test_hits_equal_plain_search(spark):
         at = pick.randrange(len(source))
         parts = some(pick.randrange(15)) + source[at : at + pick.randrange(30)] + some(pick.randrange(15))
         docs.append((i, pick.choice([" ", ", ", "\n"]).join(parts).upper() if i % 2 else " ".join(parts), "x"))
-    docs = spark.createDataFrame(docs + docs[-3:], "doc_id long, text string, item_id string").repartition(4)
+    docs = spark.createDataFrame(docs + docs[-3:], "doc_id long, text string, text_key string").repartition(4)
     items = spark.createDataFrame(items, "item_id string, text string")
     assert len(check(spark, docs, items)) == docs.count()
     assert mark_contamination(docs.limit(0), items).collect() == []

@@ -83,6 +83,21 @@ def test_copies_are_dealt_out():
     assert sizes.min() > 60 and sizes.max() < 250
 
 
+def test_large_corpora_need_no_larger_tree():
+    """4,000 parts from 256 leaves: they fill evenly, like texts still meet, and copies of one text are dealt out."""
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 40_000, 60) for _ in range(30_000)]
+    tree = PartTree(texts[:4000], content_keys(texts[:4000], np.arange(4000)), 4000)
+    assert len(tree.next) < 256 and tree.parts >= 4000
+    parts = tree.find(texts, content_keys(texts, np.arange(30_000)))
+    assert parts.min() >= 0 and parts.max() < tree.parts and np.bincount(parts, minlength=tree.parts).max() < 60
+    near = [np.append(x[:-3], [1, 2, 3]) for x in texts]
+    assert np.mean(tree.find(near, content_keys(near, np.arange(50_000, 80_000))) == parts) > 0.75
+    mixed = [texts[0] if k % 3 == 0 else texts[k] for k in range(30_000)]
+    tree = PartTree(mixed[:4000], content_keys(mixed[:4000], np.arange(4000)), 4000)
+    assert np.bincount(tree.find(mixed, content_keys(mixed, np.arange(30_000)))).max() < 100
+
+
 def test_whole_table(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     sizes = check(run_document_packing(spark, sf001).collect(), texts)

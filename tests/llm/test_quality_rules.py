@@ -44,6 +44,14 @@ def test_long_text_has_no_false_repeats(spark):
     assert tuple(got) == (1_100_006, 1_100_000)
 
 
+def test_other_languages_need_no_stop_word(spark):
+    """The text is made up for the test."""
+    text = " ".join(f"ord{i}" for i in range(60))
+    langs = [None, "", "en", "EN-gb", "sv", "ru_RU", "eng"]
+    docs = spark.createDataFrame([(lang, text) for lang in langs], "lang string, text string")
+    assert [r.kept for r in judge_quality(docs).collect()] == [False] * 4 + [True] * 3
+
+
 def test_rules_decide(spark):
     clean = " ".join(f"word{i} of" for i in range(60))
     docs = spark.createDataFrame([(1, clean), (2, clean.replace("of", "***"))], "doc_id long, text string")
